@@ -106,3 +106,35 @@ def customer_country_conflicts(fact: DataFrame, customers: DataFrame) -> DataFra
             F.lit(0),
         ).cast("long").alias("main_country_lines"),
     )
+
+
+# Reference definitions in DuckDB SQL over a ``transactions`` view.
+PRODUCT_DIMENSION_SQL = """
+WITH counts AS (
+  SELECT stock_code, description, count(*) AS n FROM transactions WHERE stock_code IS NOT NULL GROUP BY ALL
+), best AS (
+  SELECT stock_code, arg_min(description, (-n, description)) AS product_description FROM counts GROUP BY ALL
+)
+SELECT t.stock_code, b.product_description, 'Retail Product' AS product_category,
+  CASE WHEN count(unit_price) = 0 THEN NULL ELSE CAST(
+    sign(sum(unit_price)) * ((2 * abs(CAST(sum(unit_price) * 10000 AS HUGEINT)) * 100 + count(unit_price) * 10000)
+    // (2 * count(unit_price) * 10000)) AS DECIMAL(38,0)) / 100 END::DECIMAL(38,2) AS avg_unit_price,
+  round(min(unit_price), 2)::DECIMAL(38,2) AS min_unit_price,
+  round(max(unit_price), 2)::DECIMAL(38,2) AS max_unit_price,
+  count(*)::BIGINT AS transaction_line_count,
+  count_if(transaction_status = 'Completed')::BIGINT AS completed_line_count
+FROM transactions t JOIN best b ON t.stock_code = b.stock_code
+GROUP BY t.stock_code, b.product_description
+"""
+
+CUSTOMER_DIMENSION_SQL = """
+WITH known AS (SELECT * FROM transactions WHERE customer_id <> 'UNKNOWN'),
+counts AS (SELECT customer_id, country, count(*) AS n FROM known WHERE country IS NOT NULL GROUP BY ALL),
+best AS (SELECT customer_id, arg_min(country, (-n, country)) AS country FROM counts GROUP BY ALL)
+SELECT k.customer_id, b.country, min(invoice_date) AS first_invoice_date, max(invoice_date) AS last_invoice_date,
+  count(*)::BIGINT AS transaction_line_count,
+  round(coalesce(sum(completed_sales_amount), 0), 2)::DECIMAL(38,2) AS completed_sales_amount,
+  round(coalesce(sum(cancelled_amount), 0), 2)::DECIMAL(38,2) AS cancelled_amount
+FROM known k LEFT JOIN best b ON k.customer_id = b.customer_id
+GROUP BY k.customer_id, b.country
+"""

@@ -94,3 +94,50 @@ def cleaning_summary(raw: DataFrame, fact: DataFrame, issues: DataFrame) -> Data
         issues.agg(F.count(F.lit(1))).scalar().alias("data_quality_issue_records"),
     )
     return to_metric_rows(wide, SUMMARY_METRICS)
+
+
+# Reference definitions in DuckDB SQL over a ``transactions`` view; tests
+# compare the operators above with them.
+ISSUE_LOG_SQL = "\nUNION ALL\n".join(
+    f"SELECT raw_row_id, invoice_no, stock_code, description, customer_id, country, transaction_status, "
+    f"'{name}' AS issue_type, '{text}' AS issue_description FROM transactions WHERE {flag}"
+    for flag, name, text in ISSUE_TYPES
+)
+
+CLEANING_SUMMARY_SQL = """
+WITH t AS (
+  SELECT count(*) AS cleaned_transaction_rows, 27 AS total_columns_cleaned,
+    count_if(transaction_status = 'Completed') AS completed_rows,
+    count_if(transaction_status = 'Cancelled/Return') AS cancelled_return_rows,
+    count_if(transaction_status = 'Data Issue') AS data_issue_rows,
+    count_if(is_missing_customer_id) AS missing_customer_id_rows,
+    count_if(is_missing_description) AS missing_description_rows,
+    count_if(is_duplicate_row) AS duplicate_rows,
+    count_if(is_zero_or_negative_unit_price) AS zero_or_negative_unit_price_rows,
+    count(DISTINCT invoice_no) AS unique_invoice_count, count(DISTINCT stock_code) AS unique_product_count,
+    count(DISTINCT CASE WHEN customer_id <> 'UNKNOWN' THEN customer_id END) AS known_customer_count,
+    count(DISTINCT country) AS country_count,
+    round(coalesce(sum(completed_sales_amount), 0), 2) AS total_completed_sales_amount,
+    round(coalesce(sum(cancelled_amount), 0), 2) AS total_cancelled_amount
+  FROM transactions
+)
+SELECT metric, CAST(value AS DOUBLE) AS value FROM (
+  SELECT 1 AS o, 'raw_rows' AS metric, (SELECT count(*) FROM invoice_lines)::DOUBLE AS value
+  UNION ALL SELECT 2, 'cleaned_transaction_rows', cleaned_transaction_rows::DOUBLE FROM t
+  UNION ALL SELECT 3, 'total_columns_cleaned', total_columns_cleaned::DOUBLE FROM t
+  UNION ALL SELECT 4, 'completed_rows', completed_rows::DOUBLE FROM t
+  UNION ALL SELECT 5, 'cancelled_return_rows', cancelled_return_rows::DOUBLE FROM t
+  UNION ALL SELECT 6, 'data_issue_rows', data_issue_rows::DOUBLE FROM t
+  UNION ALL SELECT 7, 'missing_customer_id_rows', missing_customer_id_rows::DOUBLE FROM t
+  UNION ALL SELECT 8, 'missing_description_rows', missing_description_rows::DOUBLE FROM t
+  UNION ALL SELECT 9, 'duplicate_rows', duplicate_rows::DOUBLE FROM t
+  UNION ALL SELECT 10, 'zero_or_negative_unit_price_rows', zero_or_negative_unit_price_rows::DOUBLE FROM t
+  UNION ALL SELECT 11, 'unique_invoice_count', unique_invoice_count::DOUBLE FROM t
+  UNION ALL SELECT 12, 'unique_product_count', unique_product_count::DOUBLE FROM t
+  UNION ALL SELECT 13, 'known_customer_count', known_customer_count::DOUBLE FROM t
+  UNION ALL SELECT 14, 'country_count', country_count::DOUBLE FROM t
+  UNION ALL SELECT 15, 'data_quality_issue_records', (SELECT count(*) FROM data_quality_issues)::DOUBLE
+  UNION ALL SELECT 16, 'total_completed_sales_amount', total_completed_sales_amount::DOUBLE FROM t
+  UNION ALL SELECT 17, 'total_cancelled_amount', total_cancelled_amount::DOUBLE FROM t
+) ORDER BY o
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ledgerlint import schemas
 from ledgerlint.functions.numeric import MONEY2, half_up_ratio, round2
+from ledgerlint.functions.numeric import half_up_ratio_sql as _ratio
 
 _L = T.LongType()
 _D2 = T.DecimalType(38, 2)
@@ -230,10 +231,10 @@ def data_quality_kpi_summary(fact: DataFrame, issues: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_kpis(fact: DataFrame, rsd: float = 0.007) -> DataFrame:
+def approx_distinct_kpis(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimates of the summary's distinct counts.
 
-    ``rsd`` 0.007 (2^15 registers) keeps the standard error near 0.6%, over three deviations inside a
+    ``rsd`` 0.01 (2^14 registers) keeps the standard error near 0.8%, inside a
     2% bound; estimates are merged map-side, so no value is shuffled.
     """
     known = F.when(F.col("customer_id") != schemas.UNKNOWN_CUSTOMER, F.col("customer_id"))
@@ -247,7 +248,7 @@ def approx_distinct_kpis(fact: DataFrame, rsd: float = 0.007) -> DataFrame:
     )
 
 
-def approx_monthly_distinct_counts(fact: DataFrame, rsd: float = 0.007) -> DataFrame:
+def approx_monthly_distinct_counts(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per-month HyperLogLog estimates of completed invoices, known customers and products."""
     known = F.when(F.col("customer_id") != schemas.UNKNOWN_CUSTOMER, F.col("customer_id"))
     completed = F.when(F.col("transaction_status") == schemas.COMPLETED, F.col("invoice_no"))
@@ -260,3 +261,107 @@ def approx_monthly_distinct_counts(fact: DataFrame, rsd: float = 0.007) -> DataF
         )
         .orderBy(F.col("invoice_year_month").asc_nulls_last())
     )
+
+
+# Reference definitions in DuckDB SQL over ``transactions`` and
+# ``data_quality_issues`` views; tests compare the summaries above with them.
+
+EXECUTIVE_KPI_SUMMARY_SQL = f"""
+WITH b AS (
+  SELECT count(*) AS total_transaction_lines,
+    count_if(transaction_status = 'Completed') AS completed_transaction_lines,
+    count_if(transaction_status = 'Cancelled/Return') AS cancelled_return_lines,
+    count_if(transaction_status = 'Data Issue') AS data_issue_lines,
+    count(DISTINCT CASE WHEN transaction_status = 'Completed' THEN invoice_no END) AS completed_invoice_count,
+    sum(completed_sales_amount) AS c, sum(cancelled_amount) AS x,
+    count(DISTINCT stock_code) AS unique_product_count,
+    count(DISTINCT CASE WHEN customer_id <> 'UNKNOWN' THEN customer_id END) AS known_customer_count,
+    count(DISTINCT country) AS country_count,
+    count_if(customer_id = 'UNKNOWN') AS missing_customer_id_rows,
+    count_if(is_duplicate_row) AS duplicate_rows
+  FROM transactions
+), r AS (SELECT *, round(c, 2) AS rc, round(x, 2) AS rx FROM b)
+SELECT total_transaction_lines::BIGINT AS total_transaction_lines,
+  completed_transaction_lines::BIGINT AS completed_transaction_lines,
+  cancelled_return_lines::BIGINT AS cancelled_return_lines, data_issue_lines::BIGINT AS data_issue_lines,
+  completed_invoice_count::BIGINT AS completed_invoice_count,
+  rc::DECIMAL(38,2) AS total_completed_sales_amount, rx::DECIMAL(38,2) AS total_cancelled_amount,
+  round(c - x, 2)::DECIMAL(38,2) AS net_sales_after_cancellations,
+  {_ratio('rc', 'completed_invoice_count', 2, 0)} AS average_order_value,
+  {_ratio('rc', 'completed_transaction_lines', 2, 0)} AS average_completed_line_value,
+  {_ratio('rx', 'rc + rx', 2, 2, 100)} AS cancellation_amount_rate_percent,
+  unique_product_count::BIGINT AS unique_product_count, known_customer_count::BIGINT AS known_customer_count,
+  country_count::BIGINT AS country_count, missing_customer_id_rows::BIGINT AS missing_customer_id_rows,
+  {_ratio('missing_customer_id_rows', 'total_transaction_lines', 0, 0, 100)} AS missing_customer_id_rate_percent,
+  duplicate_rows::BIGINT AS duplicate_rows,
+  {_ratio('duplicate_rows', 'total_transaction_lines', 0, 0, 100)} AS duplicate_row_rate_percent
+FROM r
+"""
+
+CORE_KPI_SUMMARY_SQL = f"""
+WITH b AS (
+  SELECT count(*) AS total_transaction_lines,
+    count_if(transaction_status = 'Completed') AS completed_transaction_lines,
+    count_if(transaction_status = 'Cancelled/Return') AS cancelled_return_lines,
+    count_if(transaction_status = 'Data Issue') AS data_issue_lines,
+    count(DISTINCT CASE WHEN transaction_status = 'Completed' THEN invoice_no END) AS completed_invoice_count,
+    round(coalesce(sum(completed_sales_amount), 0), 2) AS rc, round(coalesce(sum(cancelled_amount), 0), 2) AS rx,
+    count_if(customer_id = 'UNKNOWN') AS missing_customer_id_rows,
+    count_if(is_duplicate_row) AS duplicate_rows
+  FROM transactions
+)
+SELECT total_transaction_lines::BIGINT AS total_transaction_lines,
+  completed_transaction_lines::BIGINT AS completed_transaction_lines,
+  cancelled_return_lines::BIGINT AS cancelled_return_lines, data_issue_lines::BIGINT AS data_issue_lines,
+  completed_invoice_count::BIGINT AS completed_invoice_count,
+  rc::DECIMAL(38,2) AS total_completed_sales_amount, rx::DECIMAL(38,2) AS total_cancelled_amount,
+  (rc - rx)::DECIMAL(38,2) AS net_sales_after_cancellations,
+  coalesce({_ratio('rc', 'completed_invoice_count', 2, 0)}, 0)::DECIMAL(38,2) AS average_order_value,
+  coalesce({_ratio('rx', 'rc + rx', 2, 2, 100)}, 0)::DECIMAL(38,2) AS cancellation_amount_rate_percent,
+  missing_customer_id_rows::BIGINT AS missing_customer_id_rows,
+  coalesce({_ratio('missing_customer_id_rows', 'total_transaction_lines', 0, 0, 100)}, 0)::DECIMAL(38,2)
+    AS missing_customer_id_rate_percent,
+  duplicate_rows::BIGINT AS duplicate_rows,
+  coalesce({_ratio('duplicate_rows', 'total_transaction_lines', 0, 0, 100)}, 0)::DECIMAL(38,2)
+    AS duplicate_row_rate_percent
+FROM b
+"""
+
+MONTHLY_KPI_SUMMARY_SQL = f"""
+WITH b AS (
+  SELECT invoice_year_month, count(*) AS total_transaction_lines,
+    count_if(transaction_status = 'Completed') AS completed_transaction_lines,
+    count(DISTINCT CASE WHEN transaction_status = 'Completed' THEN invoice_no END) AS completed_invoice_count,
+    sum(completed_sales_amount) AS c, sum(cancelled_amount) AS x,
+    count_if(transaction_status = 'Data Issue') AS data_issue_rows
+  FROM transactions GROUP BY invoice_year_month
+)
+SELECT invoice_year_month, total_transaction_lines::BIGINT AS total_transaction_lines,
+  completed_transaction_lines::BIGINT AS completed_transaction_lines,
+  completed_invoice_count::BIGINT AS completed_invoice_count,
+  round(c, 2)::DECIMAL(38,2) AS completed_sales_amount, round(x, 2)::DECIMAL(38,2) AS cancelled_amount,
+  round(c - x, 2)::DECIMAL(38,2) AS net_sales_after_cancellations,
+  {_ratio('c', 'completed_invoice_count', 4, 0)} AS average_order_value,
+  data_issue_rows::BIGINT AS data_issue_rows
+FROM b ORDER BY invoice_year_month NULLS LAST
+"""
+
+DATA_QUALITY_KPI_SUMMARY_SQL = f"""
+WITH b AS (
+  SELECT count(*) AS total_transaction_lines, count_if(customer_id = 'UNKNOWN') AS missing_customer_id_rows,
+    count_if(is_duplicate_row) AS duplicate_rows,
+    count_if(is_zero_or_negative_unit_price) AS zero_or_negative_unit_price_rows,
+    count_if(is_missing_description) AS missing_description_rows,
+    count_if(transaction_status = 'Data Issue') AS data_issue_rows
+  FROM transactions
+)
+SELECT total_transaction_lines::BIGINT AS total_transaction_lines,
+  missing_customer_id_rows::BIGINT AS missing_customer_id_rows,
+  {_ratio('missing_customer_id_rows', 'total_transaction_lines', 0, 0, 100)} AS missing_customer_id_rate_percent,
+  duplicate_rows::BIGINT AS duplicate_rows,
+  {_ratio('duplicate_rows', 'total_transaction_lines', 0, 0, 100)} AS duplicate_row_rate_percent,
+  zero_or_negative_unit_price_rows::BIGINT AS zero_or_negative_unit_price_rows,
+  missing_description_rows::BIGINT AS missing_description_rows, data_issue_rows::BIGINT AS data_issue_rows,
+  (SELECT count(*) FROM data_quality_issues)::BIGINT AS data_quality_issue_records
+FROM b
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlint import schemas
 from ledgerlint.functions.numeric import half_up_ratio, round2
+from ledgerlint.functions.numeric import half_up_ratio_sql as _ratio
 from ledgerlint.operators.kpis import completed_invoices, status_count
 
 TOP_K = 10
@@ -414,3 +415,164 @@ def late_arrival_summary(normalized: DataFrame, threshold_hours: float = 24.0) -
         )
         .orderBy(F.col("invoice_year_month").asc_nulls_last())
     )
+
+
+# Reference definitions in DuckDB SQL over ``transactions``, ``data_quality_issues``,
+# ``products`` and ``customers`` views; tests compare the reports above with them.
+
+
+_R2 = "::DECIMAL(38,2)"
+_STATUS = "CASE WHEN customer_id = 'UNKNOWN' THEN 'Missing Customer ID' ELSE 'Known Customer ID' END"
+
+REPORT_SQL = {
+    "transaction_status_summary": f"""
+SELECT transaction_status, count(*)::BIGINT AS row_count, round(sum(completed_sales_amount), 2){_R2} AS completed_sales_amount,
+  round(sum(cancelled_amount), 2){_R2} AS cancelled_amount
+FROM transactions GROUP BY 1 ORDER BY row_count DESC, transaction_status NULLS LAST""",
+    "monthly_sales_trend": f"""
+SELECT invoice_year_month, count(*)::BIGINT AS completed_transaction_lines,
+  round(sum(completed_sales_amount), 2){_R2} AS monthly_completed_sales,
+  {_ratio('sum(completed_sales_amount)', 'count(completed_sales_amount)', 4, 0)} AS avg_completed_line_value
+FROM transactions WHERE transaction_status = 'Completed' GROUP BY 1 ORDER BY 1 NULLS LAST""",
+    "top_countries_by_sales": f"""
+SELECT country, count(*)::BIGINT AS completed_transaction_lines, round(sum(completed_sales_amount), 2){_R2} AS total_completed_sales
+FROM transactions WHERE transaction_status = 'Completed' GROUP BY 1
+ORDER BY total_completed_sales DESC NULLS LAST, country NULLS LAST LIMIT 10""",
+    "top_products_by_sales": f"""
+WITH top AS (
+  SELECT stock_code, count(*)::BIGINT AS completed_transaction_lines, sum(quantity)::BIGINT AS units_sold,
+    round(sum(completed_sales_amount), 2){_R2} AS total_completed_sales
+  FROM transactions WHERE transaction_status = 'Completed' GROUP BY 1
+  ORDER BY total_completed_sales DESC NULLS LAST, stock_code NULLS LAST LIMIT 10)
+SELECT t.stock_code, p.product_description, t.completed_transaction_lines, t.units_sold, t.total_completed_sales
+FROM top t LEFT JOIN products p ON t.stock_code = p.stock_code
+ORDER BY t.total_completed_sales DESC NULLS LAST, t.stock_code NULLS LAST""",
+    "cancellations_by_month": f"""
+SELECT invoice_year_month, count(*)::BIGINT AS cancelled_return_lines, round(sum(cancelled_amount), 2){_R2} AS total_cancelled_amount
+FROM transactions WHERE transaction_status = 'Cancelled/Return' GROUP BY 1
+ORDER BY total_cancelled_amount DESC NULLS LAST, invoice_year_month NULLS LAST""",
+    "data_issue_revenue_impact": f"""
+SELECT transaction_status, count(*)::BIGINT AS issue_row_count, round(sum(line_revenue), 2){_R2} AS raw_line_revenue_impact
+FROM transactions WHERE transaction_status = 'Data Issue' GROUP BY 1""",
+    "customer_id_coverage": f"""
+SELECT {_STATUS} AS customer_id_status, count(*)::BIGINT AS transaction_lines,
+  round(sum(completed_sales_amount), 2){_R2} AS completed_sales_amount
+FROM transactions GROUP BY 1 ORDER BY transaction_lines DESC, customer_id_status""",
+    "data_quality_issue_summary": """
+SELECT issue_type, count(*)::BIGINT AS issue_count FROM data_quality_issues GROUP BY 1
+ORDER BY issue_count DESC, issue_type NULLS LAST""",
+    "missing_customer_by_country": """
+SELECT country, count(*)::BIGINT AS missing_customer_rows FROM transactions WHERE customer_id = 'UNKNOWN' GROUP BY 1
+ORDER BY missing_customer_rows DESC, country NULLS LAST LIMIT 10""",
+    "completed_sales_by_customer_id_status": f"""
+SELECT {_STATUS} AS customer_id_status, count(*)::BIGINT AS transaction_lines,
+  round(sum(completed_sales_amount), 2){_R2} AS completed_sales_amount
+FROM transactions WHERE transaction_status = 'Completed' GROUP BY 1
+ORDER BY completed_sales_amount DESC NULLS LAST, customer_id_status""",
+    "duplicate_row_summary": f"""
+SELECT is_duplicate_row, count(*)::BIGINT AS row_count, round(sum(completed_sales_amount), 2){_R2} AS completed_sales_amount
+FROM transactions GROUP BY 1 ORDER BY row_count DESC, is_duplicate_row""",
+    "cancelled_returns_by_country": f"""
+SELECT country, count(*)::BIGINT AS cancelled_return_lines, round(sum(cancelled_amount), 2){_R2} AS total_cancelled_amount
+FROM transactions WHERE transaction_status = 'Cancelled/Return' GROUP BY 1
+ORDER BY total_cancelled_amount DESC NULLS LAST, country NULLS LAST LIMIT 10""",
+    "unit_price_issue_summary": f"""
+SELECT is_zero_or_negative_unit_price, count(*)::BIGINT AS row_count, round(sum(line_revenue), 2){_R2} AS raw_line_revenue
+FROM transactions GROUP BY 1 ORDER BY row_count DESC, is_zero_or_negative_unit_price""",
+    "data_issues_by_month": """
+SELECT invoice_year_month, count(*)::BIGINT AS data_issue_rows FROM transactions WHERE transaction_status = 'Data Issue'
+GROUP BY 1 ORDER BY data_issue_rows DESC, invoice_year_month NULLS LAST""",
+    "top_invoices_by_issues": """
+SELECT invoice_no, count(*)::BIGINT AS issue_records FROM data_quality_issues GROUP BY 1
+ORDER BY issue_records DESC, invoice_no NULLS LAST LIMIT 10""",
+    "monthly_country_sales": f"""
+SELECT invoice_year_month, country, count(*)::BIGINT AS total_transaction_lines,
+  count_if(transaction_status = 'Completed')::BIGINT AS completed_transaction_lines,
+  round(sum(completed_sales_amount), 2){_R2} AS completed_sales_amount, round(sum(cancelled_amount), 2){_R2} AS cancelled_amount,
+  round(sum(completed_sales_amount) - sum(cancelled_amount), 2){_R2} AS net_sales_after_cancellations
+FROM transactions GROUP BY 1, 2""",
+    "country_quality_scorecard": f"""
+WITH b AS (
+  SELECT country, count(*) AS n, count_if(customer_id = 'UNKNOWN') AS m, count_if(is_duplicate_row) AS d,
+    count_if(transaction_status = 'Data Issue') AS di, count_if(transaction_status = 'Cancelled/Return') AS cr,
+    coalesce(sum(completed_sales_amount), 0) AS c, coalesce(sum(cancelled_amount), 0) AS x
+  FROM transactions GROUP BY 1)
+SELECT country, n::BIGINT AS total_transaction_lines, m::BIGINT AS missing_customer_id_rows, d::BIGINT AS duplicate_rows,
+  di::BIGINT AS data_issue_rows, cr::BIGINT AS cancelled_return_lines,
+  {_ratio('m', 'n', 0, 0, 100)} AS missing_customer_id_rate_percent,
+  {_ratio('d', 'n', 0, 0, 100)} AS duplicate_row_rate_percent,
+  {_ratio('x', 'c + x', 4, 4, 100)} AS cancellation_amount_rate_percent
+FROM b""",
+    "product_quality_scorecard": """
+SELECT t.stock_code, count(*)::BIGINT AS transaction_line_count,
+  sum(is_missing_customer_id::INT + is_missing_description::INT + is_cancelled_invoice::INT
+      + is_negative_quantity::INT + is_zero_quantity::INT + is_zero_or_negative_unit_price::INT
+      + is_invalid_invoice_date::INT + is_duplicate_row::INT)::BIGINT AS issue_records,
+  count_if(is_zero_or_negative_unit_price)::BIGINT AS zero_or_negative_unit_price_rows,
+  count_if(is_missing_description)::BIGINT AS missing_description_rows,
+  count_if(is_duplicate_row)::BIGINT AS duplicate_rows, count_if(is_negative_quantity)::BIGINT AS negative_quantity_rows,
+  count_if(transaction_status = 'Cancelled/Return')::BIGINT AS cancelled_return_lines
+FROM transactions t WHERE stock_code IS NOT NULL GROUP BY 1""",
+    "invoice_totals": f"""
+WITH i AS (SELECT invoice_no, count(*) AS issue_records FROM data_quality_issues GROUP BY 1)
+SELECT t.invoice_no, count(*)::BIGINT AS line_count,
+  count_if(transaction_status = 'Completed')::BIGINT AS completed_lines,
+  count_if(transaction_status = 'Cancelled/Return')::BIGINT AS cancelled_return_lines,
+  count_if(transaction_status = 'Data Issue')::BIGINT AS data_issue_lines,
+  round(coalesce(sum(completed_sales_amount), 0), 2){_R2} AS completed_sales_amount,
+  round(coalesce(sum(cancelled_amount), 0), 2){_R2} AS cancelled_amount,
+  min(invoice_date) AS first_invoice_date, max(invoice_date) AS last_invoice_date,
+  count(DISTINCT CASE WHEN customer_id <> 'UNKNOWN' THEN customer_id END)::BIGINT AS known_customer_count,
+  coalesce(any_value(i.issue_records), 0)::BIGINT AS issue_records
+FROM transactions t LEFT JOIN i ON t.invoice_no IS NOT DISTINCT FROM i.invoice_no GROUP BY t.invoice_no""",
+    "customer_monthly_sales": f"""
+SELECT customer_id, invoice_year_month, count(*)::BIGINT AS transaction_lines,
+  count_if(transaction_status = 'Completed')::BIGINT AS completed_transaction_lines,
+  round(coalesce(sum(completed_sales_amount), 0), 2){_R2} AS completed_sales_amount,
+  round(coalesce(sum(cancelled_amount), 0), 2){_R2} AS cancelled_amount
+FROM transactions WHERE customer_id <> 'UNKNOWN' GROUP BY 1, 2""",
+    "top_customers_by_sales": f"""
+WITH top AS (
+  SELECT customer_id, count(*)::BIGINT AS completed_transaction_lines,
+    round(coalesce(sum(completed_sales_amount), 0), 2){_R2} AS total_completed_sales
+  FROM transactions WHERE customer_id <> 'UNKNOWN' AND transaction_status = 'Completed' GROUP BY 1
+  ORDER BY total_completed_sales DESC, customer_id LIMIT 10)
+SELECT t.customer_id, c.country, t.completed_transaction_lines, t.total_completed_sales
+FROM top t LEFT JOIN customers c ON t.customer_id = c.customer_id ORDER BY t.total_completed_sales DESC, t.customer_id""",
+    "customer_cancellation_rates": f"""
+WITH b AS (
+  SELECT customer_id, coalesce(sum(completed_sales_amount), 0) AS c, coalesce(sum(cancelled_amount), 0) AS x,
+    count_if(transaction_status = 'Cancelled/Return') AS cr
+  FROM transactions WHERE customer_id <> 'UNKNOWN' GROUP BY 1)
+SELECT customer_id, round(c, 2){_R2} AS completed_sales_amount, round(x, 2){_R2} AS cancelled_amount,
+  cr::BIGINT AS cancelled_return_lines, {_ratio('x', 'c + x', 4, 4, 100)} AS cancellation_amount_rate_percent
+FROM b""",
+    "duplicate_groups": f"""
+SELECT invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country,
+  count(*)::BIGINT AS copies, min(raw_row_id) AS first_raw_row_id, max(raw_row_id) AS last_raw_row_id,
+  round(coalesce(sum(completed_sales_amount), 0), 2){_R2} AS completed_sales_amount
+FROM transactions GROUP BY ALL HAVING count(*) >= 2""",
+    "monthly_issue_type_counts": """
+SELECT t.invoice_year_month, i.issue_type, count(*)::BIGINT AS issue_records
+FROM data_quality_issues i JOIN transactions t ON i.raw_row_id = t.raw_row_id
+GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2""",
+    "duplicate_review": """
+SELECT is_duplicate_row, count(*)::BIGINT AS row_count, sum(completed_sales_amount)::DECIMAL(38,4) AS completed_sales_amount
+FROM transactions GROUP BY 1 ORDER BY 1""",
+    "revenue_summary": """
+SELECT metric, value FROM (
+  SELECT 1 AS o, 'completed_sales_amount' AS metric, round(coalesce(sum(completed_sales_amount), 0), 2)::DECIMAL(38,2) AS value
+  FROM transactions
+  UNION ALL SELECT 2, 'cancelled_amount', round(coalesce(sum(cancelled_amount), 0), 2)::DECIMAL(38,2) FROM transactions
+  UNION ALL SELECT 3, 'net_sales_after_cancellations',
+    round(coalesce(sum(completed_sales_amount), 0) - coalesce(sum(cancelled_amount), 0), 2)::DECIMAL(38,2) FROM transactions
+) ORDER BY o""",
+    "late_arrival_summary": """
+WITH p AS (
+  SELECT CASE WHEN regexp_full_match(InvoiceDate, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S') END AS ts, loaded_at FROM invoice_lines)
+SELECT strftime(ts, '%Y-%m') AS invoice_year_month, count(*)::BIGINT AS line_count,
+  count_if(epoch_us(loaded_at) - epoch_us(ts) > 86400000000)::BIGINT AS late_line_count,
+  CAST(trunc(max(epoch_us(loaded_at) - epoch_us(ts)) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM p WHERE ts IS NOT NULL GROUP BY 1 ORDER BY 1 NULLS LAST""",
+}

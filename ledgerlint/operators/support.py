@@ -237,3 +237,29 @@ def investigation_findings(
     details = tickets.select("ticket_id", "priority", "affected_report", "current_status", "business_impact")
     findings = rev.unionByName(cust).unionByName(dup)
     return findings.join(details, "ticket_id", "left").select(FINDING_COLUMNS).orderBy("ticket_id")
+
+
+# Reference definitions in DuckDB SQL over ``support_tickets`` and ``ticket_actions``.
+SUPPORT_SQL = {
+    "support_ticket_summary": """
+SELECT category, priority, count(*)::BIGINT AS ticket_count FROM support_tickets GROUP BY 1, 2
+ORDER BY ticket_count DESC, priority NULLS FIRST, category NULLS LAST""",
+    "high_priority_tickets": """
+SELECT ticket_id, category, priority, affected_report, issue_summary, linked_metric, current_status
+FROM support_tickets WHERE priority = 'High' ORDER BY ticket_id""",
+    "ticket_priority_summary": """
+SELECT priority, count(*)::BIGINT AS ticket_count, count(DISTINCT affected_report)::BIGINT AS affected_reports
+FROM support_tickets WHERE priority IS NOT NULL GROUP BY 1 ORDER BY ticket_count DESC, priority""",
+    "ticket_category_summary": """
+SELECT category, count(*)::BIGINT AS ticket_count, count_if(priority = 'High')::BIGINT AS high_priority_count,
+  count(DISTINCT affected_report)::BIGINT AS affected_reports
+FROM support_tickets WHERE category IS NOT NULL GROUP BY 1
+ORDER BY ticket_count DESC, high_priority_count DESC, category""",
+    "ticket_recommendations": """
+WITH a AS (
+  SELECT ticket_id, arg_max(recommended_action, (updated_at, recommended_action)) AS action
+  FROM ticket_actions WHERE recommended_action IS NOT NULL GROUP BY 1)
+SELECT t.ticket_id, t.category, t.priority, t.affected_report, t.linked_metric,
+  coalesce(a.action, 'Review ticket manually.') AS recommended_action
+FROM support_tickets t LEFT JOIN a ON t.ticket_id = a.ticket_id ORDER BY t.ticket_id""",
+}

@@ -210,7 +210,7 @@ def validation_results(
     the dataset rows are returned.  ``load`` reads a dataset by name.  With
     ``scope="sample"`` the two whole-data reconciliations are skipped.
     """
-    head = spark.createDataFrame(dataset_checks(available), schemas.VALIDATION_RESULTS)
+    head = spark.createDataFrame(dataset_checks(available), schemas.VALIDATION_RESULTS).coalesce(1)
     if not all(available.get(n, False) for n in REQUIRED_DATASETS):
         return head
     fact = load("transactions")
@@ -231,10 +231,11 @@ def validation_results(
              "Reconciliation needs the whole fact; skipped on a sample."),
         ]
         parts.append(spark.createDataFrame(skipped, schemas.VALIDATION_RESULTS))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    out = parts[0].withColumn("_part", F.lit(0)).withColumn("_pos", F.monotonically_increasing_id())
+    for i, part in enumerate(parts[1:], start=1):
+        out = out.unionByName(part.withColumn("_part", F.lit(i)).withColumn("_pos", F.monotonically_increasing_id()))
+    # Keep checks in suite order: datasets, fact rules, keys, reconciliations.
+    return out.orderBy("_part", "_pos").drop("_part", "_pos")
 
 
 def validation_summary(results: DataFrame) -> DataFrame:

@@ -428,7 +428,7 @@ def run_validation(ws: Workspace, scope: str = "full", sample_fraction: float =
 
     results = validation.validation_results(ws.spark, available, load, scope=scope)
     name = "validation_results" if scope == "full" else "validation_results_sample"
-    saved = ws.materialize(name, lambda: results.coalesce(1), schemas.VALIDATION_RESULTS)
+    saved = ws.materialize(name, lambda: results, schemas.VALIDATION_RESULTS)
     ws.materialize(
         name.replace("results", "summary"),
         lambda: validation.validation_summary(saved).coalesce(1),
