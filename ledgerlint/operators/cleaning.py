@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlint import schemas
 from ledgerlint.functions.numeric import MONEY, PRICE, parse_plain_decimal
@@ -45,7 +46,14 @@ def normalize_values(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     Columns named in ``keep`` (such as ``source_seq``) pass through unchanged.
     """
     ts = parse_invoice_timestamp("invoice_date")
-    cid = F.col("customer_id")
+    if isinstance(df.schema["customer_id"].dataType, T.NumericType):
+        # A NaN customer number is as unknown as a null one.
+        cid = F.nanvl(F.col("customer_id").cast("double"), F.lit(None).cast("double"))
+        customer = customer_id_text(cid)
+    else:
+        # Text ids are kept as stripped text; only a null is unknown.
+        cid = F.col("customer_id")
+        customer = F.coalesce(strip_unicode(cid), F.lit(schemas.UNKNOWN_CUSTOMER))
     return (
         df.select(
             *(keep or []),
@@ -55,7 +63,7 @@ def normalize_values(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
             F.col("quantity").cast("long").alias("quantity"),
             ts.alias("invoice_date"),
             parse_plain_decimal("unit_price", PRICE).alias("unit_price"),
-            customer_id_text(cid).alias("customer_id"),
+            customer.alias("customer_id"),
             cid.isNotNull().alias("has_customer_id"),
             strip_unicode("country").alias("country"),
         )
