@@ -231,33 +231,42 @@ def data_quality_kpi_summary(fact: DataFrame, issues: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_kpis(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimates of the summary's distinct counts.
+def _sketch_count(col: Column | str, lg_config_k: int) -> Column:
+    """HyperLogLog (Apache DataSketches) estimate of the distinct non-null values.
 
-    ``rsd`` 0.01 (2^14 registers) keeps the standard error near 0.8%, inside a
-    2% bound; estimates are merged map-side, so no value is shuffled.
+    Sketches are built per task and merged, so no value is shuffled; they stay
+    exact while small, and an input with no value estimates 0.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("long")
+
+
+def approx_distinct_kpis(fact: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimates of the summary's distinct counts.
+
+    ``lg_config_k`` 16 (2^16 buckets) gives a relative standard error near
+    0.3%, well inside a 2% bound, for 32 KiB per sketch.
     """
     known = F.when(F.col("customer_id") != schemas.UNKNOWN_CUSTOMER, F.col("customer_id"))
     completed = F.when(F.col("transaction_status") == schemas.COMPLETED, F.col("invoice_no"))
     return fact.agg(
-        F.approx_count_distinct(completed, rsd).alias("completed_invoice_count"),
-        F.approx_count_distinct("invoice_no", rsd).alias("unique_invoice_count"),
-        F.approx_count_distinct("stock_code", rsd).alias("unique_product_count"),
-        F.approx_count_distinct(known, rsd).alias("known_customer_count"),
-        F.approx_count_distinct("country", rsd).alias("country_count"),
+        _sketch_count(completed, lg_config_k).alias("completed_invoice_count"),
+        _sketch_count("invoice_no", lg_config_k).alias("unique_invoice_count"),
+        _sketch_count("stock_code", lg_config_k).alias("unique_product_count"),
+        _sketch_count(known, lg_config_k).alias("known_customer_count"),
+        _sketch_count("country", lg_config_k).alias("country_count"),
     )
 
 
-def approx_monthly_distinct_counts(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per-month HyperLogLog estimates of completed invoices, known customers and products."""
+def approx_monthly_distinct_counts(fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per-month estimates of completed invoices, known customers and products (3% bound)."""
     known = F.when(F.col("customer_id") != schemas.UNKNOWN_CUSTOMER, F.col("customer_id"))
     completed = F.when(F.col("transaction_status") == schemas.COMPLETED, F.col("invoice_no"))
     return (
         fact.groupBy("invoice_year_month")
         .agg(
-            F.approx_count_distinct(completed, rsd).alias("completed_invoice_count"),
-            F.approx_count_distinct(known, rsd).alias("known_customer_count"),
-            F.approx_count_distinct("stock_code", rsd).alias("product_count"),
+            _sketch_count(completed, lg_config_k).alias("completed_invoice_count"),
+            _sketch_count(known, lg_config_k).alias("known_customer_count"),
+            _sketch_count("stock_code", lg_config_k).alias("product_count"),
         )
         .orderBy(F.col("invoice_year_month").asc_nulls_last())
     )
