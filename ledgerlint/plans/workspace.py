@@ -128,10 +128,6 @@ class Workspace:
         )
 
 
-_CACHE: dict[tuple[int, str], Workspace] = {}
-
-
 def workspace(spark: SparkSession, input_dir: str) -> Workspace:
-    """The workspace of ``input_dir`` in this session (fingerprinted once per call)."""
-    ws = Workspace(spark, input_dir)
-    return ws
+    """The workspace of ``input_dir`` in this session."""
+    return Workspace(spark, input_dir)

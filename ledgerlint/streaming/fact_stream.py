@@ -42,6 +42,31 @@ _FLAGGED = [
 ]
 _STATE_SCHEMA = "copies long, first_seq long"
 
+_QUALITY_COUNTS = [
+    "total_transaction_lines", "missing_customer_id_rows", "duplicate_rows", "zero_or_negative_unit_price_rows",
+    "missing_description_rows", "data_issue_rows", "data_quality_issue_records",
+]
+# Declared schemas of the per-epoch stores (an epoch can leave a store empty).
+STORE_SCHEMAS = {
+    "rows": T.StructType([T.StructField("source_seq", T.LongType())]
+                         + [f for f in schemas.TRANSACTIONS.fields if f.name != "raw_row_id"]),
+    "fixes": T.StructType([T.StructField("source_seq", T.LongType())]),
+    "quality_deltas": T.StructType([T.StructField(c, T.LongType()) for c in _QUALITY_COUNTS]),
+    "issue_type_deltas": T.StructType([T.StructField("issue_type", T.StringType()),
+                                       T.StructField("issue_count", T.LongType())]),
+    "monthly_deltas": T.StructType([
+        T.StructField("invoice_year_month", T.StringType()),
+        T.StructField("total_transaction_lines", T.LongType()),
+        T.StructField("completed_transaction_lines", T.LongType()),
+        T.StructField("completed_sum", T.DecimalType(38, 4)),
+        T.StructField("cancelled_sum", T.DecimalType(38, 4)),
+        T.StructField("data_issue_rows", T.LongType()),
+    ]),
+    "monthly_invoices": T.StructType([T.StructField("invoice_year_month", T.StringType()),
+                                      T.StructField("invoice_no", T.StringType())]),
+}
+_EPOCH_FIELDS = [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]
+
 
 def _landed_schema(flagged: DataFrame) -> T.StructType:
     # Correction rows carry only a sequence number, so every field is nullable.
@@ -122,7 +147,8 @@ class FactStreamStore:
         rows = status_and_amounts(batch.where(F.col("kind") == ROW).drop("kind"))
         fixes = batch.where(F.col("kind") == FIX).select("source_seq")
         for name, df in self._epoch_outputs(rows, fixes).items():
-            df.withColumns(tag).write.mode("append").partitionBy("epoch", "attempt").parquet(self.path(name))
+            typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STORE_SCHEMAS[name].fields])
+            typed.withColumns(tag).write.mode("append").partitionBy("epoch", "attempt").parquet(self.path(name))
         self.spark.createDataFrame([(epoch, attempt)], "epoch long, attempt string").write.mode("append").parquet(
             self.path("commits")
         )
@@ -171,7 +197,8 @@ class FactStreamStore:
         commits = self.committed()
         if commits is None or not storage.exists(self.spark, self.path(name)):
             raise ValueError(f"no committed epochs in {self.base}")
-        data = self.spark.read.parquet(self.path(name))
+        schema = T.StructType(STORE_SCHEMAS[name].fields + _EPOCH_FIELDS)
+        data = self.spark.read.schema(schema).parquet(self.path(name))
         return data.join(F.broadcast(commits), ["epoch", "attempt"], "left_semi").drop("epoch", "attempt")
 
     def fact(self) -> DataFrame:
