@@ -22,7 +22,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
     "encoding": "UTF-8",
+    # Null is written as \N so that an empty string (written as "") stays empty.
+    "nullValue": "\\N",
 }
+WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 
 
 def new_export_folder(base: str) -> str:
@@ -34,7 +37,7 @@ def new_export_folder(base: str) -> str:
 def write_csv_table(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Write ``df`` as headered CSV; ``single_file`` is for small report tables only."""
     out = df.coalesce(1) if single_file else df
-    out.write.options(**CSV_OPTIONS).csv(path)
+    out.write.options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
