@@ -56,11 +56,11 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     if total <= budget:
         return counts.copy()
     longest = int(lengths.max())
-    share = max(0.0, (budget - 2 * longest) / total)
+    share = max(0.0, (budget - 4 * longest) / total)
     take = np.floor(counts * share).astype(np.int64)
     gap = budget - int((lengths * take).sum())
     for i in np.argsort(-lengths):  # what rounding down left over, down to the table's size
-        more = min(int(counts[i] - take[i]), max(0, gap - 2 * longest) // int(lengths[i]))
+        more = min(int(counts[i] - take[i]), max(0, gap - 4 * longest) // int(lengths[i]))
         take[i] += more
         gap -= more * int(lengths[i])
     reached_by = np.full(gap + 1, -1, np.int32)  # the item that first reached each sum

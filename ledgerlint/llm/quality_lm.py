@@ -187,7 +187,7 @@ def judge_quality(
     good = scored.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi")
     language = F.coalesce(F.concat(F.lit("="), F.col("lang")), F.lit("")).alias("language")
     bounds = good.groupBy(language).agg(F.percentile_approx("perplexity", [low, high], 10_000).alias("bounds"))
-    room = 1 + slack + short / F.sqrt("length")
+    room = 1 + slack + short / F.sqrt(F.greatest("length", F.lit(1)))
     within = F.col("perplexity").between(F.col("bounds")[0] / room, F.col("bounds")[1] * room)
     return scored.withColumn("language", language).join(bounds, "language", "left").select(
         "doc_id", "text_hash", "lang", "perplexity", (F.col("perplexity").isNotNull() & F.coalesce(within, F.lit(True))).alias("keep")

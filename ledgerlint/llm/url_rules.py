@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from ledgerlint.llm.texts import checkpointed, partitions
 
 
+OPEN_RULE = "struct<length: int, host_length: int, rule: string, path: string, verdict: string>"
+
+
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Host and path: what follows the first ``://`` up to ``/``, ``?`` or ``#``, and then up to ``?`` or ``#``."""
     at = F.instr(url, "://")
@@ -46,7 +49,7 @@ def open_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     by_host = keyed(rules.groupBy("host").agg(F.collect_set(held).alias("rules"), F.first(F.size(_labels(F.col("host")))).alias("level")))
     levels = [r[0] for r in by_host.select("level").distinct().orderBy("level").collect()]  # as many as a host has labels
     if not levels:
-        return hosts.select("host", F.lit(None).cast("array<int>").alias("open")).limit(0)
+        return hosts.select("host", F.lit(None).cast(f"array<{OPEN_RULE}>").alias("open")).limit(0)
     rows = by_host.select("key", F.lit(None).cast("string").alias("host"), "level", F.struct("key", "rules").alias("entry")).unionByName(
         keyed(hosts), allowMissingColumns=True
     )
