@@ -17,7 +17,7 @@ PRICE = "decimal(18,4)"
 WHOLE = "decimal(38,0)"
 
 # A plain decimal: optional minus, digits, optional point with up to four decimals.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{0,4})?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{0,4})?\z"
 
 
 def _c(col: Column | str) -> Column:

@@ -17,7 +17,7 @@ from ledgerlint.functions.text import fill_blank, strip_unicode
 from ledgerlint.operators.row_ids import assign_dense_ids
 
 # Invoice times must have exactly this shape (and name a real time) to parse.
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 CANCELLATION_PREFIX = "C"
 
 
@@ -163,19 +163,6 @@ def status_and_amounts(df: DataFrame) -> DataFrame:
     )
 
 
-def spread(raw: DataFrame, key: str) -> DataFrame:
-    """Hash-spread an input read as fewer partitions than the cluster has task slots.
-
-    A few large files (or one row group) would otherwise clean on a handful of
-    tasks; a large input of many files is left as it is read.  Hashing on the
-    key keeps the spread deterministic under task retries.
-    """
-    slots = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < slots:
-        return raw.repartition(slots, key)
-    return raw
-
-
 def clean_transactions(raw: DataFrame, order_column: str = "source_seq") -> DataFrame:
     """Raw invoice lines -> the 27-column transactions fact, one row per raw line.
 
@@ -184,7 +171,7 @@ def clean_transactions(raw: DataFrame, order_column: str = "source_seq") -> Data
     for the duplicate aggregate and the id buckets but normalizes each row in
     a single projection per branch.
     """
-    normalized = normalize_values(standardize_columns(spread(raw, order_column)), keep=[order_column, "loaded_at"])
+    normalized = normalize_values(standardize_columns(raw), keep=[order_column, "loaded_at"])
     flagged = flag_duplicates(row_flags(normalized))
     return status_and_amounts(_numbered(flagged, order_column, raw)).select(schemas.TRANSACTION_COLUMNS)
 

@@ -237,7 +237,9 @@ def _sketch_count(col: Column | str, lg_config_k: int) -> Column:
     Sketches are built per task and merged, so no value is shuffled; they stay
     exact while small, and an input with no value estimates 0.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("long")
+    value = F.col(col) if isinstance(col, str) else col
+    # Hashed first, as sketches leave out empty strings.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), lg_config_k)).cast("long")
 
 
 def approx_distinct_kpis(fact: DataFrame, lg_config_k: int = 16) -> DataFrame:

@@ -109,7 +109,7 @@ def top_products_by_sales(fact: DataFrame, products: DataFrame, k: int = TOP_K)
     )
     names = products.select("stock_code", "product_description")
     return (
-        top.join(F.broadcast(names.join(top.select("stock_code"), "stock_code", "left_semi")), "stock_code", "left")
+        top.join(names, "stock_code", "left")
         .select("stock_code", "product_description", "completed_transaction_lines", "units_sold", "total_completed_sales")
         .orderBy(F.col("total_completed_sales").desc_nulls_last(), F.col("stock_code").asc_nulls_last())
     )
@@ -333,9 +333,9 @@ def top_customers_by_sales(fact: DataFrame, customers: DataFrame, k: int = TOP_K
         .orderBy(F.col("total_completed_sales").desc(), F.col("customer_id"))
         .limit(k)
     )
-    countries = customers.select("customer_id", "country").join(top.select("customer_id"), "customer_id", "left_semi")
+    countries = customers.select("customer_id", "country")
     return (
-        top.join(F.broadcast(countries), "customer_id", "left")
+        top.join(countries, "customer_id", "left")
         .select("customer_id", "country", "completed_transaction_lines", "total_completed_sales")
         .orderBy(F.col("total_completed_sales").desc(), F.col("customer_id"))
     )
@@ -380,7 +380,7 @@ def monthly_issue_type_counts(fact: DataFrame) -> DataFrame:
 def duplicate_groups(fact: DataFrame) -> DataFrame:
     """Every group of two or more rows repeating the same business fields."""
     return (
-        fact.groupBy(*schemas.DUPLICATE_KEYS)
+        fact.where("is_duplicate_row").groupBy(*schemas.DUPLICATE_KEYS)
         .agg(
             _lines().alias("copies"),
             F.min("raw_row_id").alias("first_raw_row_id"),

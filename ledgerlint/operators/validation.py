@@ -252,8 +252,8 @@ class ValidationFailed(RuntimeError):
 
 def gate(results: DataFrame) -> None:
     """Fail the run when any result is FAIL."""
-    if not results.where(F.col("status") == FAIL).isEmpty():
-        failed = [r["validation_name"] for r in results.where(F.col("status") == FAIL).select("validation_name").take(20)]
+    failed = [r["validation_name"] for r in results.where(F.col("status") == FAIL).select("validation_name").collect()]
+    if failed:
         raise ValidationFailed("validation failed: " + "; ".join(failed))
 
 

@@ -329,9 +329,10 @@ def ticket_recommendations(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def refresh_ticket_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     ws = _ws(spark, input_dir)
-    return support.refresh_ticket_metrics(
+    evidence = support.refresh_ticket_metrics(
         ws.support_tickets(), ws.executive_kpis(), data_quality_kpi_summary(spark, input_dir)
     )
+    return ws.save_run("ticket_evidence", evidence)
 
 
 def revenue_reconciliation(spark: SparkSession, input_dir: str, ticket_id: str = "RPT-001") -> DataFrame:
@@ -366,31 +367,35 @@ def invalid_price_review(spark: SparkSession, input_dir: str, ticket_id: str = "
 
 def investigation_findings(spark: SparkSession, input_dir: str) -> DataFrame:
     ws = _ws(spark, input_dir)
-    return support.investigation_findings(
+    ws.save_run("ticket_priority_summary", ticket_priority_summary(spark, input_dir))
+    ws.save_run("ticket_category_summary", ticket_category_summary(spark, input_dir))
+    findings = support.investigation_findings(
         ws.support_tickets(),
         revenue_reconciliation(spark, input_dir),
         customer_id_impact(spark, input_dir),
         duplicate_row_impact(spark, input_dir),
     )
+    return ws.save_run("investigation_findings", findings)
 
 
 # -- validation ---------------------------------------------------------------------------------
 
 
-def _validation_inputs(ws: Workspace):
-    loaders = {
-        "transactions": ws.transactions,
-        "products": ws.products,
-        "customers": ws.customers,
-        "data_quality_issues": ws.issue_log,
-        "cleaning_summary": ws.cleaning_summary,
-        "executive_kpi_summary": ws.executive_kpis,
-    }
-    # Build (or find) every output first; the suite then checks each is committed.
-    for load in loaders.values():
-        load()
-    available = {name: ws.committed_path(name) is not None for name in loaders}
-    return available, (lambda name: loaders[name]())
+#: The datasets that validation looks at.
+VALIDATED = {
+    "transactions": schemas.TRANSACTIONS,
+    "products": schemas.PRODUCTS,
+    "customers": schemas.CUSTOMERS,
+    "data_quality_issues": schemas.DATA_QUALITY_ISSUES,
+    "cleaning_summary": schemas.METRIC_VALUE,
+    "executive_kpi_summary": kpis.EXECUTIVE_KPI_SCHEMA,
+}
+
+
+def build_outputs(ws: Workspace) -> None:
+    """Write the validated datasets that this input does not have yet."""
+    for build in (ws.transactions, ws.products, ws.customers, ws.issue_log, ws.cleaning_summary, ws.executive_kpis):
+        build()
 
 
 def check_fact_rules(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -413,33 +418,32 @@ def reconcile_executive_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def run_validation(ws: Workspace, scope: str = "full", sample_fraction: float = 0.1) -> DataFrame:
-    """Run the suite, save results and summary in the workspace, then gate on FAIL.
+    """Check the datasets as they are written now, save results and summary as a new run, then gate on FAIL.
 
-    With ``scope="sample"`` the fact is replaced by a seeded random sample of
+    Nothing is built here, so a missing dataset fails its check.  With
+    ``scope="sample"`` the fact is replaced by a seeded random sample of
     ``sample_fraction`` of its rows and the whole-data reconciliations are skipped.
     """
-    available, load_full = _validation_inputs(ws)
+    available = {name: ws.committed_path(name) is not None for name in VALIDATED}
 
     def load(name: str) -> DataFrame:
-        df = load_full(name)
+        df = ws.read_existing(name, VALIDATED[name])
         if scope == "sample" and name == "transactions":
             return df.sample(fraction=sample_fraction, seed=7)
         return df
 
-    results = validation.validation_results(ws.spark, available, load, scope=scope)
     name = "validation_results" if scope == "full" else "validation_results_sample"
-    saved = ws.materialize(name, lambda: results, schemas.VALIDATION_RESULTS)
-    ws.materialize(
-        name.replace("results", "summary"),
-        lambda: validation.validation_summary(saved).coalesce(1),
-        schemas.VALIDATION_SUMMARY,
-    )
+    saved = ws.save_run(name, validation.validation_results(ws.spark, available, load, scope=scope))
+    ws.save_run(name.replace("results", "summary"), validation.validation_summary(saved).coalesce(1))
     validation.gate(saved)
     return saved
 
 
 def validation_suite(spark: SparkSession, input_dir: str) -> DataFrame:
-    return run_validation(_ws(spark, input_dir), "full")
+    """Build the outputs an input lacks, then validate all of them."""
+    ws = _ws(spark, input_dir)
+    build_outputs(ws)
+    return run_validation(ws, "full")
 
 
 def validation_summary(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -447,7 +451,9 @@ def validation_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def validate_sample_scope(spark: SparkSession, input_dir: str, sample_fraction: float = 0.1) -> DataFrame:
-    return run_validation(_ws(spark, input_dir), "sample", sample_fraction)
+    ws = _ws(spark, input_dir)
+    build_outputs(ws)
+    return run_validation(ws, "sample", sample_fraction)
 
 
 def reconcile_published_metrics(spark: SparkSession, input_dir: str) -> DataFrame:

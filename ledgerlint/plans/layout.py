@@ -2,9 +2,9 @@
 
 The fact is partitioned by invoice month, so month filters prune whole
 folders (rows with an invalid date keep their own null-month partition).
-Within each partition rows are sorted by status, country and stock code, so
-Parquet min/max statistics skip row groups for those filters, and Bloom
-filters on the high-cardinality ids let point lookups skip the rest.
+Rows are dealt to files by ranges of month and stock code and sorted there,
+so a month has few files, and their min/max statistics leave few of them to
+read for a stock code.
 """
 
 from __future__ import annotations
@@ -15,20 +15,13 @@ from pyspark.sql import functions as F
 from ledgerlint import schemas
 
 PARTITION_COLUMN = "invoice_year_month"
-SORT_COLUMNS = ["transaction_status", "country", "stock_code", "customer_id", "raw_row_id"]
-BLOOM_COLUMNS = ["stock_code", "customer_id", "invoice_no", "raw_row_id"]
+SORT_COLUMNS = ["stock_code", "transaction_status", "country", "raw_row_id"]
 
 
 def write_fact(fact: DataFrame, path: str) -> None:
-    """Write the fact partitioned by month and sorted within partitions."""
-    writer = (
-        fact.sortWithinPartitions(PARTITION_COLUMN, *SORT_COLUMNS)
-        .write.format("parquet")
-        .partitionBy(PARTITION_COLUMN)
-    )
-    for column in BLOOM_COLUMNS:
-        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
-    writer.save(path)
+    """Write the fact partitioned by month; a common stock code may span files."""
+    ranged = fact.repartitionByRange(PARTITION_COLUMN, "stock_code", "raw_row_id")
+    ranged.sortWithinPartitions(PARTITION_COLUMN, *SORT_COLUMNS).write.partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:

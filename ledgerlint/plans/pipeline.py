@@ -1,20 +1,18 @@
 """Publishing jobs and the end-to-end refresh.
 
 The refresh runs every stage from raw lines and tickets to published tables,
-report tables, ticket evidence, findings and the validation gate.  Each
-stage's output is written once per input in the workspace, so a refresh
-stopped part-way resumes where it stopped, and a rerun on the same input
-finds every stage done and republishes the same tables.
+report tables, ticket evidence, findings and the validation gate.  The fact
+and what derives from it are written once per input, so a refresh stopped
+part-way resumes where it stopped; validation and ticket evidence run anew.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlint.plans import jobs, storage
+from ledgerlint.plans import jobs, layout
 from ledgerlint.plans.workspace import Workspace
 from ledgerlint.sources import catalog, csv
-from ledgerlint.sources.tables import table_path
 
 CORE_TABLES = ["transactions", "products", "customers", "data_quality_issues", "cleaning_summary", "support_tickets"]
 REPORT_TABLES = [
@@ -23,10 +21,6 @@ REPORT_TABLES = [
 ]
 
 
-def _ticket_key(ws: Workspace) -> str:
-    return storage.fingerprint(ws.spark, [table_path(ws.input_dir, t) for t in ("support_tickets", "ticket_actions")])
-
-
 def _saved(ws: Workspace, name: str, build) -> DataFrame:
     """Write a stage output once in the workspace and read it back."""
     probe = build()
@@ -58,10 +52,23 @@ def report_tables(ws: Workspace) -> dict[str, DataFrame]:
 
 
 def publish_tables(spark: SparkSession, input_dir: str, mode: str = catalog.REPLACE) -> DataFrame:
-    """Publish the six core datasets as named tables; returns their row counts."""
+    """Publish the six core datasets as named tables; returns their row counts, counted now.
+
+    Replacing points the names at the files already written, so nothing is
+    copied and the fact keeps its month partitions.
+    """
     ws = Workspace(spark, input_dir)
-    audit = catalog.publish_tables(spark, core_tables(ws), mode)
-    return _saved(ws, f"load_audit-{mode}-{_ticket_key(ws)}", lambda: audit) if mode == catalog.REPLACE else audit
+    tables = core_tables(ws)
+    if mode != catalog.REPLACE:
+        return catalog.publish_tables(spark, tables, mode)
+    counts = []
+    for name, df in tables.items():
+        if path := ws.committed_path(name):
+            partition = layout.PARTITION_COLUMN if name == "transactions" else None
+            counts.append((name, catalog.publish_written(spark, name, path, df.schema, partition)))
+        else:  # read as it landed, not written by the library
+            counts.append((name, catalog.publish_table(spark, name, df)))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def materialize_reports(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -90,13 +97,10 @@ def export_report_csv(spark: SparkSession, input_dir: str, base: str | None = No
 def end_to_end_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
     """Raw lines and tickets -> every saved output; returns the load audit of the six tables."""
     ws = Workspace(spark, input_dir)
-    key = _ticket_key(ws)
-    tables = core_tables(ws)
-    report_tables(ws)
-    _saved(ws, f"ticket_evidence-{key}", lambda: jobs.refresh_ticket_metrics(spark, input_dir))
-    _saved(ws, f"ticket_recommendations-{key}", lambda: jobs.ticket_recommendations(spark, input_dir))
-    _saved(ws, f"investigation_findings-{key}", lambda: jobs.investigation_findings(spark, input_dir))
-    _saved(ws, f"ticket_priority_summary-{key}", lambda: jobs.ticket_priority_summary(spark, input_dir))
-    _saved(ws, f"ticket_category_summary-{key}", lambda: jobs.ticket_category_summary(spark, input_dir))
+    core_tables(ws)
+    materialize_reports(spark, input_dir)
+    jobs.refresh_ticket_metrics(spark, input_dir)
+    ws.save_run("ticket_recommendations", jobs.ticket_recommendations(spark, input_dir))
+    jobs.investigation_findings(spark, input_dir)
     jobs.validation_suite(spark, input_dir)
-    return catalog.publish_tables(spark, tables)
+    return publish_tables(spark, input_dir)

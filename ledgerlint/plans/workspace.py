@@ -22,7 +22,7 @@ from ledgerlint.plans import layout, storage
 from ledgerlint.sources import tables
 
 # Bumped whenever cleaning rules change, so earlier written tables are not reused.
-FORMAT_VERSION = "fact-v1"
+FORMAT_VERSION = "fact-v2"
 
 
 class Workspace:
@@ -62,6 +62,19 @@ class Workspace:
                 write(df, path)
         return self.spark.read.schema(schema).parquet(path).select([f.name for f in schema.fields])
 
+    def save_run(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as a new run of ``name``, whatever runs there are, and read that run."""
+        path = f"{self.base}/{name}/run-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def read_existing(self, name: str, schema: StructType) -> DataFrame:
+        """The written table ``name``; it is not built if it is missing."""
+        path = self.committed_path(name)
+        if path is None:
+            raise FileNotFoundError(f"{name} has not been written")
+        return self.spark.read.schema(schema).parquet(path).select([f.name for f in schema.fields])
+
     # -- inputs --------------------------------------------------------------------
     def raw_lines(self) -> DataFrame:
         return tables.read_invoice_lines(self.spark, self.input_dir)

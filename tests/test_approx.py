@@ -33,3 +33,10 @@ def test_monthly_estimates_within_three_percent(spark, sf001):
         truth = exact[row.invoice_year_month]
         for name in ["completed_invoice_count", "known_customer_count", "product_count"]:
             assert abs(row[name] - truth[name]) <= 0.03 * truth[name], (row, name)
+
+
+def test_a_blank_value_counts_as_one(spark):
+    from ledgerlint.operators.kpis import _sketch_count
+
+    df = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "v string")
+    assert df.agg(_sketch_count("v", 12).alias("n")).first().n == 3

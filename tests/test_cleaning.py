@@ -104,3 +104,11 @@ def test_unicode_whitespace_and_odd_values(spark):
     assert fact[3].stock_code == "x1" and fact[3].invoice_date is None and fact[3].unit_price is None
     assert fact[3].customer_id == "17850" and not fact[3].is_duplicate_row
     assert fact[4].invoice_date is None and fact[4].unit_price == Decimal("0.0001") and fact[4].customer_id == "-3"
+
+
+def test_a_trailing_line_break_is_no_plain_value(spark):
+    from ledgerlint.functions.numeric import parse_plain_decimal
+    from ledgerlint.operators.cleaning import parse_invoice_timestamp
+
+    df = spark.createDataFrame([("2023-01-05 09:30:00\n", "2.50\n")], "t string, p string")
+    assert df.select(parse_invoice_timestamp("t"), parse_plain_decimal("p")).first() == (None, None)

@@ -117,3 +117,16 @@ def test_published_snapshots_are_judged(spark, sf001):
     assert len(rows) == 186
     assert {r.status for r in rows} <= {"PASS", "FAIL", "UNKNOWN"}
     assert any(r.status == "UNKNOWN" for r in rows)
+
+
+def test_a_new_run_sees_what_changed(spark, sf0001, scratch_dir):
+    ws = Workspace(spark, sf0001, scratch_dir)
+    with pytest.raises(validation.ValidationFailed):
+        jobs.run_validation(ws)  # nothing has been written yet
+    jobs.build_outputs(ws)
+    assert jobs.run_validation(ws).where("status = 'FAIL'").isEmpty()
+    twice = ws.products().limit(1)
+    twice.write.mode("append").parquet(ws.committed_path("products"))
+    with pytest.raises(validation.ValidationFailed, match="Product"):
+        jobs.run_validation(ws)
+
