@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlint.llm import language_id, mixing, packing, quality_lm, simhash
 from ledgerlint.llm.queries import tokenizer_path
+from ledgerlint.plans.storage import checkpoint_root
 
 DOCUMENT = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -59,7 +60,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
 
     Results are written below the folder that ``spark.checkpoint.dir`` names.
     """
-    root = f"{spark.conf.get('spark.checkpoint.dir')}/corpus-{uuid.uuid4().hex}"
+    root = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{root}/{number}"

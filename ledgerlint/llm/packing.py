@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlint.llm.texts import checkpointed, chunks, partitions, with_columns
+from ledgerlint.llm.texts import checkpointed, chunks, with_columns
 from ledgerlint.llm.tokens import word_tokenizer
 
 CAPACITY = 4096
