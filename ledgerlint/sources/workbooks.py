@@ -10,6 +10,7 @@ below the header.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,14 +44,36 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
 
 
 def _first_sheet(zf: zipfile.ZipFile) -> str:
-    names = sorted(n for n in zf.namelist() if n.startswith("xl/worksheets/sheet") and n.endswith(".xml"))
-    return names[0]
+    """The part that holds the first tab, which need not be the first sheet file."""
+    relation = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+    tab = ElementTree.fromstring(zf.read("xl/workbook.xml")).find("m:sheets/m:sheet", _NS).get(relation)
+    targets = {r.get("Id"): r.get("Target") for r in ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))}
+    return targets[tab].lstrip("/") if targets[tab].startswith("/") else f"xl/{targets[tab]}"
+
+
+def _date_styles(zf: zipfile.ZipFile) -> set[int]:
+    """The cell styles that show a number as a date or time."""
+    try:
+        root = ElementTree.fromstring(zf.read("xl/styles.xml"))
+    except KeyError:
+        return set()
+    dates = {*range(14, 23), *range(45, 48)}  # the built-in date and time formats
+    for fmt in root.findall("m:numFmts/m:numFmt", _NS):
+        shown = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", fmt.get("formatCode").lower())
+        if re.search("[ymdhs]", shown):
+            dates.add(int(fmt.get("numFmtId")))
+    return {i for i, xf in enumerate(root.findall("m:cellXfs/m:xf", _NS)) if int(xf.get("numFmtId", 0)) in dates}
+
+
+def _date_text(serial: float) -> str:
+    """Days since the end of 1899 as ``yyyy-MM-dd HH:mm:ss``."""
+    return str(dt.datetime(1899, 12, 30) + dt.timedelta(seconds=round(serial * 86_400)))
 
 
 def read_sheet(content: bytes) -> list[list[object]]:
-    """Cell values of a workbook's first sheet, row by row (numbers as float, text as str)."""
+    """Cell values of a workbook's first sheet, row by row (numbers as float, dates and text as str)."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        strings = _shared_strings(zf)
+        strings, dates = _shared_strings(zf), _date_styles(zf)
         root = ElementTree.fromstring(zf.read(_first_sheet(zf)))
     rows: list[list[object]] = []
     for row in root.iter(f"{{{_NS['m']}}}row"):
@@ -71,7 +94,8 @@ def read_sheet(content: bytes) -> list[list[object]]:
             elif kind == "b":
                 values[col] = raw.text == "1"
             else:
-                values[col] = float(raw.text)
+                number = float(raw.text)
+                values[col] = _date_text(number) if int(cell.get("s", 0)) in dates else number
         width = max(values) + 1 if values else 0
         rows.append([values.get(i) for i in range(width)])
     return rows
@@ -126,12 +150,34 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(out)
 
 
-def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw invoice lines from every ``.xlsx`` under ``folder``, with file and row position."""
+ROW_BITS = 20  # a sheet has at most 2^20 rows
+
+
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """Raw invoice lines of workbooks (``file_name``, ``saved_at``, ``content``), ready for cleaning.
+
+    ``source_seq`` follows the files by the time they were saved, and their
+    rows; ``loaded_at`` is the time the file was saved.
+    """
+    names = files.select("file_name", "saved_at").distinct()
+    order = Window.orderBy("saved_at", "file_name")  # one narrow row for each file
+    ranked = names.withColumn("file_rank", F.row_number().over(order).cast("bigint"))
+    # A workbook is decoded whole by one task.
+    rows = files.select(F.col("file_name").alias("path"), "content").mapInPandas(_decode, WORKBOOK_ROWS)
+    numbered = rows.drop("source_seq", "loaded_at").join(ranked.withColumnRenamed("file_name", "source_file"), "source_file")
+    return numbered.withColumn("source_seq", F.shiftleft("file_rank", ROW_BITS) + F.col("source_row")).withColumn(
+        "loaded_at", F.col("saved_at")
+    ).select(WORKBOOK_ROWS.fieldNames())
+
+
+def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw invoice lines from every ``.xlsx`` file under ``folder``."""
     files = (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true")
-        .load(folder).select("path", "content")
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(folder)
     )
-    # One file per partition: a workbook is decoded whole by one task.
-    count = files.select(F.count(F.lit(1))).first()[0]
-    return files.repartition(max(1, count), "path").mapInPandas(_decode, WORKBOOK_ROWS)
+    return decode_workbooks(files.select(F.col("path").alias("file_name"), F.col("modificationTime").alias("saved_at"), "content"))
+
+
+def ingest_workbooks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Raw invoice lines from the workbooks in the table ``invoice_workbooks``."""
+    return decode_workbooks(spark.read.parquet(f"{input_dir}/invoice_workbooks.parquet"))
