@@ -7,6 +7,8 @@ never dropped: the fact has exactly one row per raw line.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -120,12 +122,13 @@ def flag_duplicates(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     window over the keys could not.
     """
     keys = keys or schemas.DUPLICATE_KEYS
-    repeated = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .where(F.col("_copies") > 1)
-        .select(*[F.col(k).alias(f"_dup_{k}") for k in keys], F.lit(True).alias("_dup_hit"))
-    )
+    copies = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+    return mark_repeated(df, copies.where(F.col("_copies") > 1), keys)
+
+
+def mark_repeated(df: DataFrame, repeated: DataFrame, keys: list[str]) -> DataFrame:
+    """Set ``is_duplicate_row`` for the rows whose ``keys`` are in ``repeated`` (nulls equal)."""
+    repeated = repeated.select(*[F.col(k).alias(f"_dup_{k}") for k in keys], F.lit(True).alias("_dup_hit"))
     cond = None
     for k in keys:
         term = F.col(k).eqNullSafe(F.col(f"_dup_{k}"))
@@ -163,17 +166,19 @@ def status_and_amounts(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_transactions(raw: DataFrame, order_column: str = "source_seq") -> DataFrame:
+def clean_transactions(raw: DataFrame, order_column: str = "source_seq", trace: Sequence[str] = ()) -> DataFrame:
     """Raw invoice lines -> the 27-column transactions fact, one row per raw line.
 
+    Columns named in ``trace`` come first, unchanged.
+
     Values are normalized once; duplicates are detected on the normalized
     rows, and the dense row id is assigned last, so the plan scans the input
     for the duplicate aggregate and the id buckets but normalizes each row in
     a single projection per branch.
     """
-    normalized = normalize_values(standardize_columns(raw), keep=[order_column, "loaded_at"])
+    normalized = normalize_values(standardize_columns(raw), keep=[order_column, "loaded_at", *trace])
     flagged = flag_duplicates(row_flags(normalized))
-    return status_and_amounts(_numbered(flagged, order_column, raw)).select(schemas.TRANSACTION_COLUMNS)
+    return status_and_amounts(_numbered(flagged, order_column, raw)).select(*trace, *schemas.TRANSACTION_COLUMNS)
 
 
 # Reference definition of the fact in DuckDB SQL over a view ``invoice_lines``;

@@ -8,7 +8,7 @@ tickets with report rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlint import schemas
@@ -239,7 +239,49 @@ def investigation_findings(
     return findings.join(details, "ticket_id", "left").select(FINDING_COLUMNS).orderBy("ticket_id")
 
 
-# Reference definitions in DuckDB SQL over ``support_tickets`` and ``ticket_actions``.
+def ticket_metric_drift(tickets: DataFrame, history: DataFrame) -> DataFrame:
+    """Each ticket's linked metric as published when it was created, and as published last.
+
+    Captures are reduced to the last one of each metric and day, so neither
+    the captures nor the tickets of a popular metric are ordered one by one.
+    """
+    reports = history.where(F.col("report_name").isin("executive_kpi_summary", "data_quality_kpi_summary"))
+    # The executive summary comes first, and it also has the greater name.
+    sources = reports.groupBy("metric").agg(F.max("report_name").alias("metric_source"))
+    daily = (
+        reports.where(F.col("value").isNotNull())
+        .groupBy("report_name", "metric", F.to_date("captured_at").alias("day"))
+        .agg(F.max(F.struct("captured_at", "capture_id", "value")).alias("capture"))
+        .withColumnRenamed("report_name", "metric_source")
+        .join(sources, ["metric", "metric_source"], "left_semi")
+        .drop("metric_source")
+    )
+    asked = tickets.select(F.col("linked_metric").alias("metric"), F.col("created_date").alias("day")).distinct()
+    by_day = Window.partitionBy("metric").orderBy("day")  # up to and with the day itself
+    known = (
+        daily.unionByName(asked, allowMissingColumns=True)
+        .withColumn("then", F.last("capture", ignorenulls=True).over(by_day))
+        .where(F.col("capture").isNull())
+        .select("metric", "day", "then")
+    )
+    now = daily.groupBy("metric").agg(F.max("capture").alias("now"))
+    metric = F.col("linked_metric") == F.col("metric")
+    return (
+        tickets.join(sources, metric, "left").drop("metric")
+        .join(now, metric, "left").drop("metric")
+        .join(known, metric & (F.col("created_date") == F.col("day")), "left")
+        .select(
+            "ticket_id", "created_date", "linked_metric", "metric_source",
+            F.col("then.value").alias("value_at_creation"),
+            F.col("then.captured_at").alias("captured_at_creation"),
+            F.col("now.value").alias("current_value"),
+            F.col("now.captured_at").alias("current_captured_at"),
+            (F.col("now.value") - F.col("then.value")).alias("value_change"),
+        )
+    )
+
+
+# Reference definitions in DuckDB SQL over the support tables and ``metric_history``.
 SUPPORT_SQL = {
     "support_ticket_summary": """
 SELECT category, priority, count(*)::BIGINT AS ticket_count FROM support_tickets GROUP BY 1, 2
@@ -262,4 +304,21 @@ WITH a AS (
 SELECT t.ticket_id, t.category, t.priority, t.affected_report, t.linked_metric,
   coalesce(a.action, 'Review ticket manually.') AS recommended_action
 FROM support_tickets t LEFT JOIN a ON t.ticket_id = a.ticket_id ORDER BY t.ticket_id""",
+    "ticket_metric_drift": """
+WITH sourced AS (
+  SELECT ticket_id, created_date, linked_metric,
+    CASE WHEN linked_metric IN (SELECT metric FROM metric_history WHERE report_name = 'executive_kpi_summary')
+         THEN 'executive_kpi_summary'
+         WHEN linked_metric IN (SELECT metric FROM metric_history WHERE report_name = 'data_quality_kpi_summary')
+         THEN 'data_quality_kpi_summary' END AS metric_source
+  FROM support_tickets
+), captures AS (SELECT * FROM metric_history WHERE value IS NOT NULL),
+joined AS (
+  SELECT t.ticket_id, t.created_date, t.linked_metric, t.metric_source,
+    arg_max(h.value, (h.captured_at, h.capture_id)) FILTER (h.captured_at::DATE <= t.created_date) AS old_value,
+    max(h.captured_at) FILTER (h.captured_at::DATE <= t.created_date) AS old_time,
+    arg_max(h.value, (h.captured_at, h.capture_id)) AS new_value, max(h.captured_at) AS new_time
+  FROM sourced t LEFT JOIN captures h ON h.report_name = t.metric_source AND h.metric = t.linked_metric GROUP BY ALL
+)
+SELECT *, new_value - old_value FROM joined""",
 }

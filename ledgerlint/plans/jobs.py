@@ -13,18 +13,23 @@ from pyspark.sql import functions as F
 
 from ledgerlint import schemas
 from ledgerlint.operators import (
+    customers,
     dimensions,
     insights,
     issues,
     kpis,
+    products,
     profiling,
     reports,
+    returns,
     support,
+    trends,
     validation,
 )
-from ledgerlint.operators.cleaning import parse_invoice_timestamp
+from ledgerlint.operators.cleaning import clean_transactions, parse_invoice_timestamp
 from ledgerlint.plans import layout
 from ledgerlint.plans.workspace import Workspace
+from ledgerlint.sources import tables, workbooks
 
 
 def _ws(spark: SparkSession, input_dir: str) -> Workspace:
@@ -39,6 +44,20 @@ def clean_invoice_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return _ws(spark, input_dir).transactions()
 
 
+def clean_workbook_invoices(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The fact of the lines in ``invoice_workbooks``, each traced to its file and row; written once."""
+    ws = Workspace(spark, input_dir, source_table="invoice_workbooks")
+
+    def build() -> DataFrame:
+        files = spark.read.parquet(tables.table_path(input_dir, "invoice_workbooks"))
+        # Lines are written as decoded, so that no workbook is parsed twice.
+        lines = ws.save_run("workbook_lines", workbooks.decode_workbooks(files, order=["file_name"]))
+        traced = lines.withColumnsRenamed({"source_file": "file_name", "source_row": "sheet_row"})
+        return clean_transactions(traced, trace=["file_name", "sheet_row"])
+
+    return ws.materialize("workbook_transactions", build, schemas.WORKBOOK_TRANSACTIONS)
+
+
 def normalize_raw_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return clean_invoice_lines(spark, input_dir).select(schemas.NORMALIZED_COLUMNS)
 
@@ -261,6 +280,39 @@ def monthly_issue_type_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.monthly_issue_type_counts(clean_invoice_lines(spark, input_dir))
 
 
+def customer_retention_cohorts(spark: SparkSession, input_dir: str) -> DataFrame:
+    return customers.customer_retention_cohorts(clean_invoice_lines(spark, input_dir))
+
+
+def customer_value_segments(spark: SparkSession, input_dir: str) -> DataFrame:
+    return customers.customer_value_segments(clean_invoice_lines(spark, input_dir))
+
+
+def product_price_outliers(spark: SparkSession, input_dir: str, factor: float = 5) -> DataFrame:
+    return products.product_price_outliers(clean_invoice_lines(spark, input_dir), factor)
+
+
+def products_bought_together(spark: SparkSession, input_dir: str, min_invoices: int = 10) -> DataFrame:
+    return products.products_bought_together(clean_invoice_lines(spark, input_dir), min_invoices)
+
+
+def returns_by_product(spark: SparkSession, input_dir: str) -> DataFrame:
+    return returns.returns_by_product(clean_invoice_lines(spark, input_dir))
+
+
+def match_returns_to_sales(spark: SparkSession, input_dir: str) -> DataFrame:
+    return returns.match_returns_to_sales(clean_invoice_lines(spark, input_dir))
+
+
+def monthly_country_quality_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+    return trends.monthly_country_quality_trend(clean_invoice_lines(spark, input_dir))
+
+
+def month_close_restatements(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Reads the raw lines, which hold the landing times."""
+    return trends.month_close_restatements(_ws(spark, input_dir).raw_lines())
+
+
 def customer_cancellation_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.customer_cancellation_rates(clean_invoice_lines(spark, input_dir))
 
@@ -335,6 +387,11 @@ def refresh_ticket_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     return ws.save_run("ticket_evidence", evidence)
 
 
+def ticket_metric_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+    ws = _ws(spark, input_dir)
+    return support.ticket_metric_drift(ws.support_tickets(), ws.metric_history())
+
+
 def revenue_reconciliation(spark: SparkSession, input_dir: str, ticket_id: str = "RPT-001") -> DataFrame:
     ws = _ws(spark, input_dir)
     return support.revenue_reconciliation(ws.support_tickets(), ws.executive_kpis(), ticket_id)

@@ -9,6 +9,7 @@ as views under their own names.
 from __future__ import annotations
 
 from ledgerlint.operators.cleaning import TRANSACTIONS_SQL
+from ledgerlint.operators.customers import CUSTOMER_RETENTION_COHORTS_SQL, CUSTOMER_VALUE_SEGMENTS_SQL
 from ledgerlint.operators.dimensions import CUSTOMER_DIMENSION_SQL, PRODUCT_DIMENSION_SQL
 from ledgerlint.operators.issues import CLEANING_SUMMARY_SQL, ISSUE_LOG_SQL
 from ledgerlint.operators.kpis import (
@@ -17,8 +18,11 @@ from ledgerlint.operators.kpis import (
     EXECUTIVE_KPI_SUMMARY_SQL,
     MONTHLY_KPI_SUMMARY_SQL,
 )
+from ledgerlint.operators.products import PRODUCT_PRICE_OUTLIERS_SQL, PRODUCTS_BOUGHT_TOGETHER_SQL
 from ledgerlint.operators.reports import REPORT_SQL
+from ledgerlint.operators.returns import MATCH_RETURNS_TO_SALES_SQL, RETURNS_BY_PRODUCT_SQL
 from ledgerlint.operators.support import SUPPORT_SQL
+from ledgerlint.operators.trends import MONTH_CLOSE_RESTATEMENTS_SQL, MONTHLY_COUNTRY_QUALITY_TREND_SQL
 
 
 def with_outputs(sql: str) -> str:
@@ -44,6 +48,14 @@ def reference_queries() -> dict[str, str]:
         "core_kpi_summary": CORE_KPI_SUMMARY_SQL,
         "monthly_kpi_summary": MONTHLY_KPI_SUMMARY_SQL,
         "data_quality_kpi_summary": DATA_QUALITY_KPI_SUMMARY_SQL,
+        "customer_retention_cohorts": CUSTOMER_RETENTION_COHORTS_SQL,
+        "customer_value_segments": CUSTOMER_VALUE_SEGMENTS_SQL,
+        "product_price_outliers": PRODUCT_PRICE_OUTLIERS_SQL,
+        "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+        "returns_by_product": RETURNS_BY_PRODUCT_SQL,
+        "match_returns_to_sales": MATCH_RETURNS_TO_SALES_SQL,
+        "monthly_country_quality_trend": MONTHLY_COUNTRY_QUALITY_TREND_SQL,
+        "month_close_restatements": MONTH_CLOSE_RESTATEMENTS_SQL,
         **{k: v for k, v in REPORT_SQL.items() if k != "late_arrival_summary"},
     }
     out = {name: with_outputs(sql) for name, sql in over_outputs.items()}

@@ -26,13 +26,15 @@ FORMAT_VERSION = "fact-v2"
 
 
 class Workspace:
-    """Written tables derived from one input folder."""
+    """Written tables derived from one input folder's ``source_table``."""
 
-    def __init__(self, spark: SparkSession, input_dir: str, root: str | None = None):
+    def __init__(
+        self, spark: SparkSession, input_dir: str, root: str | None = None, source_table: str = "invoice_lines"
+    ):
         self.spark = spark
         self.input_dir = input_dir
         self.root = (root or storage.checkpoint_root(spark)).rstrip("/")
-        source = tables.table_path(input_dir, "invoice_lines")
+        source = tables.table_path(input_dir, source_table)
         digest = storage.fingerprint(spark, [source], salt=FORMAT_VERSION)
         self.base = f"{self.root}/ledgerlint/{digest}"
 
@@ -88,6 +90,9 @@ class Workspace:
     def metric_snapshots(self) -> DataFrame:
         return tables.read_metric_snapshots(self.spark, self.input_dir)
 
+    def metric_history(self) -> DataFrame:
+        return tables.read_table(self.spark, self.input_dir, "metric_history")
+
     # -- written outputs -------------------------------------------------------------
     def transactions(self) -> DataFrame:
         from ledgerlint.operators.cleaning import clean_transactions

@@ -83,6 +83,16 @@ METRIC_SNAPSHOTS = T.StructType(
     ]
 )
 
+METRIC_HISTORY = T.StructType(
+    [
+        T.StructField("capture_id", T.LongType()),
+        T.StructField("captured_at", T.TimestampNTZType()),
+        T.StructField("report_name", T.StringType()),
+        T.StructField("metric", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+    ]
+)
+
 _MONEY = T.DecimalType(38, 4)
 _MONEY2 = T.DecimalType(38, 2)
 
@@ -119,6 +129,11 @@ TRANSACTIONS = T.StructType(
 )
 TRANSACTION_COLUMNS = [f.name for f in TRANSACTIONS.fields]
 
+# The same lines from workbooks, traced to their file and row on its tab.
+WORKBOOK_TRANSACTIONS = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("sheet_row", T.LongType()), *TRANSACTIONS.fields]
+)
+
 NORMALIZED_COLUMNS = [
     "raw_row_id", "invoice_no", "stock_code", "description", "quantity", "invoice_date",
     "unit_price", "customer_id", "has_customer_id", "country", "invoice_year",

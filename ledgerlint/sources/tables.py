@@ -17,6 +17,7 @@ RAW_SCHEMAS = {
     "support_tickets": schemas.SUPPORT_TICKETS,
     "ticket_actions": schemas.TICKET_ACTIONS,
     "metric_snapshots": schemas.METRIC_SNAPSHOTS,
+    "metric_history": schemas.METRIC_HISTORY,
 }
 
 

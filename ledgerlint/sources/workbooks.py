@@ -4,8 +4,7 @@ Spark has no spreadsheet source, so files are listed with the ``binaryFile``
 source and decoded on executors with ``mapInPandas``: a workbook is a zip of
 XML parts, parsed with the standard library (shared and inline strings,
 numbers, empty cells).  A workbook cannot be split, so parallelism is one
-task per file; each output row keeps its file and its 1-based row position
-below the header.
+task per file; each output row keeps its file and its row number on the tab.
 """
 
 from __future__ import annotations
@@ -14,7 +13,8 @@ import datetime as dt
 import io
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from decimal import ROUND_HALF_UP, Decimal
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -70,12 +70,12 @@ def _date_text(serial: float) -> str:
     return str(dt.datetime(1899, 12, 30) + dt.timedelta(seconds=round(serial * 86_400)))
 
 
-def read_sheet(content: bytes) -> list[list[object]]:
-    """Cell values of a workbook's first sheet, row by row (numbers as float, dates and text as str)."""
+def read_sheet(content: bytes) -> list[tuple[int, list[object]]]:
+    """Number and cell values of each row of the first tab (numbers as float, dates and text as str)."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         strings, dates = _shared_strings(zf), _date_styles(zf)
         root = ElementTree.fromstring(zf.read(_first_sheet(zf)))
-    rows: list[list[object]] = []
+    rows: list[tuple[int, list[object]]] = []
     for row in root.iter(f"{{{_NS['m']}}}row"):
         values: dict[int, object] = {}
         for cell in row.findall("m:c", _NS):
@@ -97,7 +97,7 @@ def read_sheet(content: bytes) -> list[list[object]]:
                 number = float(raw.text)
                 values[col] = _date_text(number) if int(cell.get("s", 0)) in dates else number
         width = max(values) + 1 if values else 0
-        rows.append([values.get(i) for i in range(width)])
+        rows.append((int(row.get("r")), [values.get(i) for i in range(width)]))
     return rows
 
 
@@ -107,9 +107,13 @@ WORKBOOK_ROWS = T.StructType(
 )
 
 
-def _typed(value: object, dtype: T.DataType) -> object:
+def _typed(value: object, name: str, dtype: T.DataType) -> object:
     if value is None:
         return None
+    if isinstance(value, float) and name == "InvoiceDate":  # in whatever style it is shown
+        return _date_text(value)
+    if isinstance(value, float) and name == "UnitPrice":  # 5.45 is stored as 5.4500000000000002
+        return format(Decimal(repr(value)).quantize(Decimal("0.0001"), ROUND_HALF_UP), "f")
     if isinstance(dtype, T.StringType):
         if isinstance(value, float) and value.is_integer():
             return str(int(value))
@@ -136,32 +140,32 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows = read_sheet(content)
             if not rows:
                 continue
-            header = [str(h).strip() if h is not None else "" for h in rows[0]]
+            header = [str(h).strip() if h is not None else "" for h in rows[0][1]]
             position = {name: i for i, name in enumerate(header)}
             out = {"source_file": [], "source_row": []}
             for f in fields:
                 out[f.name] = []
-            for n, row in enumerate(rows[1:], start=1):
+            for n, row in rows[1:]:
                 out["source_file"].append(path)
                 out["source_row"].append(n)
                 for f in fields:
                     i = position.get(f.name)
-                    out[f.name].append(_typed(row[i] if i is not None and i < len(row) else None, f.dataType))
+                    out[f.name].append(_typed(row[i] if i is not None and i < len(row) else None, f.name, f.dataType))
             yield pd.DataFrame(out)
 
 
-ROW_BITS = 20  # a sheet has at most 2^20 rows
+ROW_BITS = 21  # a sheet has at most 2^20 rows
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
+def decode_workbooks(files: DataFrame, order: Sequence[str] = ("saved_at", "file_name")) -> DataFrame:
     """Raw invoice lines of workbooks (``file_name``, ``saved_at``, ``content``), ready for cleaning.
 
-    ``source_seq`` follows the files by the time they were saved, and their
-    rows; ``loaded_at`` is the time the file was saved.
+    ``source_seq`` follows the files by ``order``, and their rows;
+    ``loaded_at`` is the time the file was saved.
     """
     names = files.select("file_name", "saved_at").distinct()
-    order = Window.orderBy("saved_at", "file_name")  # one narrow row for each file
-    ranked = names.withColumn("file_rank", F.row_number().over(order).cast("bigint"))
+    in_order = Window.orderBy(*order)  # one narrow row for each file
+    ranked = names.withColumn("file_rank", F.row_number().over(in_order).cast("bigint"))
     # A workbook is decoded whole by one task.
     rows = files.select(F.col("file_name").alias("path"), "content").mapInPandas(_decode, WORKBOOK_ROWS)
     numbered = rows.drop("source_seq", "loaded_at").join(ranked.withColumnRenamed("file_name", "source_file"), "source_file")

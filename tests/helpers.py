@@ -28,6 +28,6 @@ def duckdb_over(input_dir: str):
     import duckdb
 
     con = duckdb.connect()
-    for table in ["invoice_lines", "support_tickets", "ticket_actions", "metric_snapshots"]:
+    for table in ["invoice_lines", "support_tickets", "ticket_actions", "metric_snapshots", "metric_history"]:
         con.sql(f"CREATE VIEW {table} AS SELECT * FROM '{input_dir}/{table}.parquet'")
     return con

@@ -23,7 +23,10 @@ def test_job_matches_reference_sql(spark, sf001, duck, name):
     assert got == expected
 
 
-@pytest.mark.parametrize("name", ["executive_kpi_summary", "build_issue_log", "duplicate_groups", "invoice_totals"])
+@pytest.mark.parametrize("name", [
+    "executive_kpi_summary", "build_issue_log", "duplicate_groups", "invoice_totals", "match_returns_to_sales",
+    "product_price_outliers", "customer_value_segments", "month_close_restatements", "ticket_metric_drift",
+])
 def test_odd_tables_match_reference_sql(spark, data_root, name):
     odd = f"{data_root}/odd"
     got = canon_rows(getattr(jobs, name)(spark, odd).collect())

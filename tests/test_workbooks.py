@@ -37,4 +37,7 @@ def workbook() -> bytes:
 
 
 def test_first_tab_and_dates():
-    assert read_sheet(workbook()) == [["InvoiceDate", None, "UnitPrice"], ["2023-03-15 12:00:00", None, 5.45]]
+    assert read_sheet(workbook()) == [
+        (1, ["InvoiceDate", None, "UnitPrice"]),
+        (2, ["2023-03-15 12:00:00", None, 5.45]),
+    ]
