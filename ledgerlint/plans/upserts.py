@@ -6,17 +6,18 @@ for the most-common description or country.  Merging a batch adds its
 partials to the state with one grouped aggregate, so a batch never rescans
 earlier lines, and the dimension is a projection of the state.
 
-Batches are the calendar days of ``loaded_at``, applied in day order.  Each
-merged state is committed as a new version named by the last day it covers;
-days up to the newest committed version count as applied, so re-applying a
-day changes nothing and a stopped run resumes after its last commit.  Pending
-days are merged a few at a time (``days_per_commit``) to bound the number of
-jobs; the result is the same as applying them one by one.
+Batches are the calendar days of ``loaded_at``.  Lines have landing numbers
+that only grow, so the lines of pending batches are those after the highest
+number applied: only they are read, also when a day applied in part gets more
+of them.  Merging does not depend on order, so all pending batches are merged
+in one pass.  The state is committed as a new version together with a record
+of each applied batch.  Applying again changes nothing, and a stopped run
+starts over from the last version.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,8 @@ from ledgerlint.functions.numeric import half_up_ratio, round2
 from ledgerlint.operators.cleaning import normalize_values, row_flags, standardize_columns, status_and_amounts
 from ledgerlint.operators.dimensions import PRODUCT_CATEGORY
 from ledgerlint.plans import storage
-from ledgerlint.plans.workspace import Workspace
+from ledgerlint.plans.workspace import FORMAT_VERSION
+from ledgerlint.sources import tables
 
 
 def clean_batch(raw: DataFrame) -> DataFrame:
@@ -135,73 +137,66 @@ DIMENSIONS = {
 
 
 class DimensionUpserter:
-    """Versioned, mergeable state of one dimension under a workspace."""
+    """Versioned, mergeable state of one dimension.
 
-    def __init__(self, ws: Workspace, name: str):
-        self.ws, self.name = ws, name
+    It is kept by the input's path, so it stays when lines land there.
+    """
+
+    PARTS = ("keys", "values", "batches")  # in the order they are written
+
+    def __init__(self, spark: SparkSession, input_dir: str, name: str, root: str | None = None):
+        self.spark = spark
         self.partials, self.merge, self.project = DIMENSIONS[name]
-        self.root = f"{ws.base}/upserts/{name}"
-
-    def _versions(self) -> list[str]:
-        """Committed state versions, oldest first (folder ``upto=<day>/run-…``)."""
-        out = []
-        for upto in storage.child_dirs(self.ws.spark, self.root):
-            for run in storage.child_dirs(self.ws.spark, f"{self.root}/{upto}"):
-                if storage.exists(self.ws.spark, f"{self.root}/{upto}/{run}/keys/_SUCCESS") and storage.exists(
-                    self.ws.spark, f"{self.root}/{upto}/{run}/values/_SUCCESS"
-                ):
-                    out.append(f"{self.root}/{upto}/{run}")
-                    break
-        return out
-
-    def applied_through(self) -> dt.date | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        return dt.date.fromisoformat(versions[-1].split("upto=")[1].split("/")[0])
+        place = hashlib.sha256(f"{FORMAT_VERSION}|{input_dir.rstrip('/')}".encode()).hexdigest()[:20]
+        self.root = f"{root or storage.checkpoint_root(spark)}/ledgerlint/upserts/{place}/{name}"
+
+    def _newest(self) -> str | None:
+        """The committed version that covers the most lines."""
+        for version in reversed(storage.child_dirs(self.spark, self.root)):
+            if storage.exists(self.spark, f"{self.root}/{version}/{self.PARTS[-1]}/_SUCCESS"):
+                return f"{self.root}/{version}"
+        return None
 
     def state(self) -> dict[str, DataFrame] | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        spark = self.ws.spark
-        return {part: spark.read.parquet(f"{versions[-1]}/{part}") for part in ("keys", "values")}
-
-    def apply(self, raw: DataFrame, days: list[dt.date]) -> None:
-        """Merge the lines landed on ``days`` (consecutive, after the last applied day)."""
-        lines = clean_batch(raw.where(F.to_date("loaded_at").isin(days)))
-        batch = self.partials(lines)
+        """Partial aggregates, and ``batches``: each batch's day, landing numbers and lines."""
+        newest = self._newest()
+        return newest and {part: self.spark.read.parquet(f"{newest}/{part}") for part in self.PARTS}
+
+    def pending(self, raw: DataFrame) -> DataFrame:
+        """The lines that landed after the last applied one."""
+        state = self.state()
+        done = state and state["batches"].agg(F.max("last_seq")).first()[0]
+        return raw if done is None else raw.where(F.col("source_seq") > done)
+
+    def apply(self, raw: DataFrame) -> None:
+        """Merge the lines of all pending batches into a new version."""
+        lines = self.pending(raw)
+        last = lines.agg(F.max("source_seq")).first()[0]
+        if last is None:
+            return
+        lines = lines.where(F.col("source_seq") <= last)  # more may land meanwhile
         previous = self.state()
-        combined = batch if previous is None else {
-            part: previous[part].unionByName(batch[part]) for part in ("keys", "values")
-        }
-        merged = self.merge(combined)
-        target = f"{self.root}/upto={max(days).isoformat()}/run-{uuid.uuid4().hex}"
-        for part in ("keys", "values"):
+        batch = self.partials(clean_batch(lines))
+        combined = batch if previous is None else {part: previous[part].unionByName(df) for part, df in batch.items()}
+        batches = lines.groupBy(F.to_date("loaded_at").alias("landing_day")).agg(
+            F.min("source_seq").alias("first_seq"), F.max("source_seq").alias("last_seq"), F.count(F.lit(1)).alias("lines")
+        )
+        merged = self.merge(combined) | {"batches": previous["batches"].unionByName(batches) if previous else batches}
+        target = f"{self.root}/through-{last:020d}-{uuid.uuid4().hex}"
+        for part in self.PARTS:
             merged[part].write.parquet(f"{target}/{part}")
 
     def dimension(self) -> DataFrame:
         state = self.state()
         if state is None:
-            raise ValueError(f"no batches applied to {self.name}")
+            raise ValueError("no batches have been applied")
         return self.project(state)
 
 
-def landing_days(raw: DataFrame) -> list[dt.date]:
-    """Distinct landing days in order (one row per calendar day)."""
-    days = raw.select(F.to_date("loaded_at").alias("d")).where("d IS NOT NULL").distinct().orderBy("d")
-    return [r.d for r in days.collect()]
-
-
-def upsert_dimension(spark: SparkSession, input_dir: str, name: str, days_per_commit: int = 31) -> DataFrame:
-    """Apply every pending daily batch to dimension ``name`` and return the dimension."""
-    ws = Workspace(spark, input_dir)
-    upserter = DimensionUpserter(ws, name)
-    raw = ws.raw_lines()
-    done = upserter.applied_through()
-    pending = [d for d in landing_days(raw) if done is None or d > done]
-    for start in range(0, len(pending), days_per_commit):
-        upserter.apply(raw, pending[start:start + days_per_commit])
+def upsert_dimension(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Apply every pending batch to dimension ``name`` and return the dimension."""
+    upserter = DimensionUpserter(spark, input_dir, name)
+    upserter.apply(tables.read_invoice_lines(spark, input_dir))
     return upserter.dimension()
 
 

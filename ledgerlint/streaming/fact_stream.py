@@ -1,56 +1,52 @@
 """Clean invoice lines continuously as they land.
 
-The stream normalizes and flags each landed line, then a stateful step keyed
-by the eight duplicate-defining fields keeps, for every key seen so far, how
-many lines carried it and the landing sequence number of the first.  A line
-is a duplicate when its key has been seen more than once; when a key's second
-copy lands, the step also emits a correction for the first copy, which was
-written earlier with the flag off.
-
-Each micro-batch is written by ``foreachBatch`` under its epoch number, and
-an epoch already committed is skipped, so a restart from the checkpoint
-neither loses nor repeats rows.  Besides the rows and corrections, each epoch
-stores additive KPI deltas; the current fact, monthly KPIs, issue counts and
-quality KPIs are views over these stores.  Dense row ids are assigned when
-the fact is read, by landing sequence, so they do not depend on the order in
-which files happen to land.
+Two streams read the landing folder.  One cleans each line and appends it,
+with additive KPI sums, under its micro-batch's epoch; an epoch already
+committed is skipped, so a restart from the checkpoint neither loses nor
+repeats rows.  The other counts the copies of each duplicate key in a running
+aggregate, whose state lies on disk, and appends the counts of keys seen more
+than once.  Counts only grow, so a key's highest count is its current one and
+writing a count again changes nothing.
+
+Duplicate flags are set when the fact is read, so a copy that lands later
+also flags the lines before it.  Dense row ids are assigned then, too, by
+landing sequence, whatever order files are picked up in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlint import schemas
-from ledgerlint.operators.cleaning import normalize_values, row_flags, standardize_columns, status_and_amounts
+from ledgerlint.operators.cleaning import (
+    mark_repeated,
+    normalize_values,
+    row_flags,
+    standardize_columns,
+    status_and_amounts,
+)
 from ledgerlint.operators.issues import ISSUE_TYPES
 from ledgerlint.operators.row_ids import assign_dense_ids
 from ledgerlint.plans import storage
 
-ROW, FIX = "row", "fix"
-_FLAGGED = [
-    "source_seq", "invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price",
-    "customer_id", "has_customer_id", "country", "invoice_year", "invoice_month", "invoice_day", "invoice_hour",
-    "invoice_year_month", "is_cancelled_invoice", "is_negative_quantity", "is_zero_quantity",
-    "is_missing_description", "is_missing_customer_id", "is_invalid_invoice_date",
-    "is_zero_or_negative_unit_price",
-]
-_STATE_SCHEMA = "copies long, first_seq long"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The flags that a line has by itself; whether it is a duplicate depends on other lines.
+LINE_ISSUES = [(flag, name) for flag, name, _ in ISSUE_TYPES if flag != "is_duplicate_row"]
+DUPLICATE_ISSUE = next(name for flag, name, _ in ISSUE_TYPES if flag == "is_duplicate_row")
 
+_LINE_FIELDS = [f for f in schemas.TRANSACTIONS.fields if f.name not in ("raw_row_id", "is_duplicate_row")]
 _QUALITY_COUNTS = [
-    "total_transaction_lines", "missing_customer_id_rows", "duplicate_rows", "zero_or_negative_unit_price_rows",
-    "missing_description_rows", "data_issue_rows", "data_quality_issue_records",
+    "total_transaction_lines", "missing_customer_id_rows", "zero_or_negative_unit_price_rows",
+    "missing_description_rows", "data_issue_rows", "line_issue_records",
 ]
 # Declared schemas of the per-epoch stores (an epoch can leave a store empty).
 STORE_SCHEMAS = {
-    "rows": T.StructType([T.StructField("source_seq", T.LongType())]
-                         + [f for f in schemas.TRANSACTIONS.fields if f.name != "raw_row_id"]),
-    "fixes": T.StructType([T.StructField("source_seq", T.LongType())]),
+    "rows": T.StructType([T.StructField("source_seq", T.LongType()), *_LINE_FIELDS]),
     "quality_deltas": T.StructType([T.StructField(c, T.LongType()) for c in _QUALITY_COUNTS]),
     "issue_type_deltas": T.StructType([T.StructField("issue_type", T.StringType()),
                                        T.StructField("issue_count", T.LongType())]),
@@ -66,54 +62,7 @@ STORE_SCHEMAS = {
                                       T.StructField("invoice_no", T.StringType())]),
 }
 _EPOCH_FIELDS = [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]
-
-
-def _landed_schema(flagged: DataFrame) -> T.StructType:
-    # Correction rows carry only a sequence number, so every field is nullable.
-    fields = [T.StructField(f.name, f.dataType, True) for f in flagged.schema.fields if f.name in _FLAGGED]
-    return T.StructType(fields + [T.StructField("is_duplicate_row", T.BooleanType()),
-                                  T.StructField("kind", T.StringType())])
-
-
-def _mark(pdf: pd.DataFrame, duplicate: bool) -> pd.DataFrame:
-    out = pdf.copy()
-    out["is_duplicate_row"] = duplicate
-    out["kind"] = ROW
-    return out
-
-
-def track_copies(columns: list[str]):
-    """The stateful function for ``applyInPandasWithState`` over ``columns``.
-
-    Lines arrive in Arrow-sized chunks and leave chunk by chunk; at most one
-    chunk is held back, while a key's lone first line waits to learn whether
-    a copy follows in the same micro-batch.
-    """
-
-    def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        copies, first_seq = state.get if state.exists else (0, None)
-        total, held, lone_seq = copies, None, first_seq
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            total += len(pdf)
-            if total > 1:
-                if held is not None:
-                    yield _mark(held, True)
-                    held = None
-                yield _mark(pdf, True)
-            else:
-                held = pdf
-                lone_seq = int(pdf["source_seq"].iloc[0])
-        if held is not None:
-            yield _mark(held, False)
-        if copies == 1 and total > 1:
-            fix = {c: [None] for c in columns}
-            fix.update({"source_seq": [first_seq], "is_duplicate_row": [True], "kind": [FIX]})
-            yield pd.DataFrame(fix, columns=columns + ["is_duplicate_row", "kind"])
-        state.update((int(total), lone_seq if total == 1 else None))
-
-    return track
+COPIES = T.StructType([schemas.TRANSACTIONS[k] for k in schemas.DUPLICATE_KEYS] + [T.StructField("copies", T.LongType())])
 
 
 class FactStreamStore:
@@ -136,40 +85,36 @@ class FactStreamStore:
         commits = self.committed()
         return commits is not None and not commits.where(F.col("epoch") == epoch).isEmpty()
 
-    def write_epoch(self, batch: DataFrame, epoch: int) -> None:
+    def write_epoch(self, lines: DataFrame, epoch: int) -> None:
+        """Append a micro-batch of cleaned lines and its sums, unless its epoch is committed."""
         if self.is_committed(epoch):
             return
-        import uuid
-
         attempt = uuid.uuid4().hex
         tag = {"epoch": F.lit(epoch).cast("long"), "attempt": F.lit(attempt)}
-        batch = batch.persist()
-        rows = status_and_amounts(batch.where(F.col("kind") == ROW).drop("kind"))
-        fixes = batch.where(F.col("kind") == FIX).select("source_seq")
-        for name, df in self._epoch_outputs(rows, fixes).items():
+        lines = lines.persist()
+        for name, df in self._epoch_outputs(lines).items():
             typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STORE_SCHEMAS[name].fields])
             typed.withColumns(tag).write.mode("append").partitionBy("epoch", "attempt").parquet(self.path(name))
         self.spark.createDataFrame([(epoch, attempt)], "epoch long, attempt string").write.mode("append").parquet(
             self.path("commits")
         )
-        batch.unpersist()
+        lines.unpersist()
+
+    def write_copies(self, counts: DataFrame, epoch: int) -> None:
+        """Append the new counts of keys that more than one line has."""
+        counts.where(F.col("copies") > 1).write.mode("append").parquet(self.path("copies"))
 
-    def _epoch_outputs(self, rows: DataFrame, fixes: DataFrame) -> dict[str, DataFrame]:
-        fix_count = fixes.agg(F.count(F.lit(1))).scalar()
-        flags = sum((F.col(flag).cast("long") for flag, _, _ in ISSUE_TYPES), F.lit(0).cast("long"))
+    def _epoch_outputs(self, rows: DataFrame) -> dict[str, DataFrame]:
+        issues = sum((F.col(flag).cast("long") for flag, _ in LINE_ISSUES), F.lit(0).cast("long"))
         quality = rows.agg(
             F.count(F.lit(1)).alias("total_transaction_lines"),
             F.count_if(F.col("customer_id") == schemas.UNKNOWN_CUSTOMER).alias("missing_customer_id_rows"),
-            (F.count_if(F.col("is_duplicate_row")) + fix_count).alias("duplicate_rows"),
             F.count_if(F.col("is_zero_or_negative_unit_price")).alias("zero_or_negative_unit_price_rows"),
             F.count_if(F.col("is_missing_description")).alias("missing_description_rows"),
             F.count_if(F.col("transaction_status") == schemas.DATA_ISSUE).alias("data_issue_rows"),
-            (F.coalesce(F.sum(flags), F.lit(0)) + fix_count).cast("long").alias("data_quality_issue_records"),
+            F.coalesce(F.sum(issues), F.lit(0)).alias("line_issue_records"),
         )
-        by_type = rows.agg(*[F.count_if(F.col(flag)).alias(name) for flag, name, _ in ISSUE_TYPES]).withColumn(
-            "Duplicate Row", F.col("`Duplicate Row`") + fix_count
-        )
-        issue_types = by_type.unpivot([], [n for _, n, _ in ISSUE_TYPES], "issue_type", "issue_count")
+        by_type = rows.agg(*[F.count_if(F.col(flag)).alias(name) for flag, name in LINE_ISSUES])
         monthly = rows.groupBy("invoice_year_month").agg(
             F.count(F.lit(1)).alias("total_transaction_lines"),
             F.count_if(F.col("transaction_status") == schemas.COMPLETED).alias("completed_transaction_lines"),
@@ -183,10 +128,9 @@ class FactStreamStore:
             .distinct()
         )
         return {
-            "rows": rows.select("source_seq", *[c for c in schemas.TRANSACTION_COLUMNS if c != "raw_row_id"]),
-            "fixes": fixes,
+            "rows": rows,
             "quality_deltas": quality,
-            "issue_type_deltas": issue_types,
+            "issue_type_deltas": by_type.unpivot([], [n for _, n in LINE_ISSUES], "issue_type", "issue_count"),
             "monthly_deltas": monthly,
             "monthly_invoices": invoices,
         }
@@ -199,21 +143,29 @@ class FactStreamStore:
             raise ValueError(f"no committed epochs in {self.base}")
         schema = T.StructType(STORE_SCHEMAS[name].fields + _EPOCH_FIELDS)
         data = self.spark.read.schema(schema).parquet(self.path(name))
-        return data.join(F.broadcast(commits), ["epoch", "attempt"], "left_semi").drop("epoch", "attempt")
+        return data.join(commits, ["epoch", "attempt"], "left_semi").drop("epoch", "attempt")
+
+    def repeated_keys(self) -> DataFrame:
+        """Duplicate keys that more than one line has, with the number of those lines."""
+        counts = self.spark.read.schema(COPIES).parquet(self.path("copies"))
+        return counts.groupBy(*schemas.DUPLICATE_KEYS).agg(F.max("copies").alias("copies"))
+
+    def duplicate_rows(self) -> Column:
+        """The number of lines that are duplicates, as a scalar subquery."""
+        return self.repeated_keys().agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("long")).scalar()
 
     def fact(self) -> DataFrame:
-        """The current transactions fact: rows, corrected duplicate flags and dense ids."""
-        rows = self.read("rows")
-        fixed = self.read("fixes").select("source_seq", F.lit(True).alias("_fixed")).distinct()
-        merged = rows.join(fixed, "source_seq", "left").withColumn(
-            "is_duplicate_row", F.col("is_duplicate_row") | F.coalesce(F.col("_fixed"), F.lit(False))
+        """The current transactions fact, with duplicate flags and dense ids."""
+        flagged = mark_repeated(self.read("rows"), self.repeated_keys(), schemas.DUPLICATE_KEYS)
+        return assign_dense_ids(flagged, "source_seq", order_source=self.read("rows").select("source_seq")).select(
+            schemas.TRANSACTION_COLUMNS
         )
-        return assign_dense_ids(merged.drop("_fixed"), "source_seq").select(schemas.TRANSACTION_COLUMNS)
 
 
 def landed_lines(stream: DataFrame) -> DataFrame:
-    """Normalized, flagged lines of a raw landing stream (before duplicate tracking)."""
-    return row_flags(normalize_values(standardize_columns(stream), keep=["source_seq"])).select(_FLAGGED)
+    """Cleaned lines of a raw landing stream, but for what depends on other lines."""
+    lines = status_and_amounts(row_flags(normalize_values(standardize_columns(stream), keep=["source_seq"])))
+    return lines.select("source_seq", *[f.name for f in _LINE_FIELDS])
 
 
 def run_fact_stream(
@@ -225,29 +177,28 @@ def run_fact_stream(
 ) -> FactStreamStore:
     """Process every line landed so far (``availableNow``) and return the store.
 
-    Progress and duplicate state live in ``checkpoint_dir``; running again
-    after a stop resumes from it.
+    Progress and the counts of copies live in ``checkpoint_dir``; running
+    again after a stop resumes from it.
     """
     stream = (
         spark.readStream.schema(schemas.RAW_INVOICE_LINES)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(landing_dir)
     )
-    flagged = landed_lines(stream)
-    out_schema = _landed_schema(flagged)
-    tracked = flagged.groupBy(*schemas.DUPLICATE_KEYS).applyInPandasWithState(
-        track_copies([f.name for f in flagged.schema.fields]),
-        out_schema,
-        _STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    lines = landed_lines(stream)
+    copies = lines.groupBy(*schemas.DUPLICATE_KEYS).agg(F.count(F.lit(1)).alias("copies"))
     store = FactStreamStore(spark, store_dir)
-    query = (
-        tracked.writeStream.foreachBatch(lambda batch, epoch: store.write_epoch(batch, epoch))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+
+    def start(df: DataFrame, mode: str, write, name: str):
+        writer = df.writeStream.outputMode(mode).foreachBatch(write)
+        return writer.option("checkpointLocation", f"{checkpoint_dir}/{name}").trigger(availableNow=True).start()
+
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)  # a query keeps the settings it started with
+    try:
+        queries = [start(copies, "update", store.write_copies, "copies"), start(lines, "append", store.write_epoch, "lines")]
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    for query in queries:
+        query.awaitTermination()
     return store
