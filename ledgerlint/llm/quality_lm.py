@@ -20,6 +20,7 @@ from ledgerlint.llm.texts import checkpointed, chunks, code_points, rows_of, wit
 
 ORDER = 4  # characters of 16 bits fill a 64-bit key
 BLOCK_BYTES = 32_000_000  # of text in a block
+SHARES = 256  # that a language's texts are dealt to
 START = "\x02" * (ORDER - 1)  # stands before each text
 
 
@@ -189,7 +190,10 @@ def judge_quality(
     bounds = good.groupBy(language).agg(F.percentile_approx("perplexity", [low, high], 10_000).alias("bounds"))
     room = 1 + slack + short / F.sqrt(F.greatest("length", F.lit(1)))
     within = F.col("perplexity").between(F.col("bounds")[0] / room, F.col("bounds")[1] * room)
-    return scored.withColumn("language", language).join(bounds, "language", "left").select(
+    # A common language's texts meet copies of its bounds in many tasks.
+    copies = bounds.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    spread = scored.withColumn("language", language).withColumn("share", F.pmod("text_hash", F.lit(SHARES)).cast("int"))
+    return spread.join(copies, ["language", "share"], "left").select(
         "doc_id", "text_hash", "lang", "perplexity", (F.col("perplexity").isNotNull() & F.coalesce(within, F.lit(True))).alias("keep")
     )
 
