@@ -5,6 +5,10 @@ Documents are dealt to blocks.  Each block names the distinct n-grams that it
 needs, and adds how often its trusted texts have them.  Joins that are spread
 by n-gram turn the counts into probabilities and send each block the ones it
 named.  No task or driver so ever holds the whole model.
+
+Texts are dealt to two folds by their hash, and each fold is scored with the
+trusted texts of the other.  A trusted text so never meets its own counts, nor
+does a copy of it, and its perplexity says what to expect of unseen text.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from ledgerlint.llm.texts import checkpointed, chunks, code_points, rows_of, wit
 
 ORDER = 4  # characters of 16 bits fill a 64-bit key
 BLOCK_BYTES = 32_000_000  # of text in a block
+FOLDS = 2
 SHARES = 256  # that a language's texts are dealt to
 START = "\x02" * (ORDER - 1)  # stands before each text
 
@@ -153,43 +158,61 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ``trusted`` has the ``doc_id`` of the texts that the model learns from.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = F.lit(size // BLOCK_BYTES + 1)
+    blocks = F.lit(size // (BLOCK_BYTES * FOLDS) + 1)
 
-    def block(key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), blocks).cast("int").alias("block")
+    def block(key: Column, fold: Column) -> Column:
+        return (F.pmod(F.xxhash64(key), blocks) * FOLDS + fold).cast("int").alias("block")
 
     doc_id, text_hash = F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash")
-    dealt = docs.select(block(F.coalesce(doc_id, text_hash)), doc_id, text_hash, "lang", "text").mapInArrow(
-        _pack, "block int, packed binary"
-    )
-    known = trusted.select(doc_id).dropna().select(block(F.col("doc_id")), "doc_id")
+    dealt = docs.select(
+        block(F.coalesce(doc_id, text_hash), F.pmod(text_hash, F.lit(FOLDS))), doc_id, text_hash, "lang", "text"
+    ).mapInArrow(_pack, "block int, packed binary")
+    folds = F.explode(F.array(*map(F.lit, range(FOLDS)))).alias("fold")  # an id doesn't tell its text's fold
+    known = trusted.select(doc_id).dropna().select("doc_id", folds).select(block(F.col("doc_id"), F.col("fold")), "doc_id")
     named = checkpointed(
         dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_count, "block int, gram bigint, seen bigint")
     )
-    counts = checkpointed(named.groupBy("gram").agg(F.sum("seen").alias("seen")))
-    sent = named.select("block", "gram").join(gram_probabilities(counts), "gram").select("block", "gram", "log_p")
+    fold = F.col("block") % FOLDS
+    counts = checkpointed(named.groupBy("gram").agg(
+        *[F.sum(F.when(fold != f, F.col("seen")).otherwise(0)).alias(f"seen{f}") for f in range(FOLDS)],
+        *[F.bool_or(fold == f).alias(f"named{f}") for f in range(FOLDS)],
+    ))
+    sent = None
+    for f in range(FOLDS):
+        others = counts.where(f"named{f} OR seen{f} > 0").select("gram", F.col(f"seen{f}").alias("seen"))
+        part = named.where(fold == f).select("block", "gram").join(gram_probabilities(others), "gram").select("block", "gram", "log_p")
+        sent = part if sent is None else sent.union(part)
     return dealt.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(
         _score, "doc_id bigint, text_hash bigint, lang string, length bigint, perplexity double"
     )
 
 
 def judge_quality(
-    docs: DataFrame, trusted: DataFrame, low: float = 0.001, high: float = 0.99, slack: float = 0.05, short: float = 3.0
+    docs: DataFrame, trusted: DataFrame, low: float = 0.001, high: float = 0.99, slack: float = 0.05, short: float = 3.0, few: float = 3.0
 ) -> DataFrame:
     """``doc_id``, ``text_hash``, ``lang``, ``perplexity`` and whether to ``keep`` each document.
 
     A language's bounds are quantiles of its trusted texts' perplexity, moved
     out by ``slack``, and for a text of n characters by ``short`` / sqrt(n)
-    more, as short texts vary more.  Text below them repeats itself, text
-    above is noise.  Languages without trusted text have no bounds.  Empty
-    texts aren't kept.
+    more, as short texts vary more, and by ``few`` / m more for a language of
+    m trusted texts, as few texts don't show its whole range.  Text below them
+    repeats itself, text above is noise.  Languages without trusted text have
+    no bounds, and those with it in one fold only have no lower one, as the
+    other fold's texts are scored by a model that knows more.  Empty texts
+    aren't kept.
     """
     scored = checkpointed(perplexities(docs, trusted))
     good = scored.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi")
     language = F.coalesce(F.concat(F.lit("="), F.col("lang")), F.lit("")).alias("language")
-    bounds = good.groupBy(language).agg(F.percentile_approx("perplexity", [low, high], 10_000).alias("bounds"))
-    room = 1 + slack + short / F.sqrt(F.greatest("length", F.lit(1)))
-    within = F.col("perplexity").between(F.col("bounds")[0] / room, F.col("bounds")[1] * room)
+    fold = F.when(F.col("perplexity").isNotNull(), F.pmod("text_hash", F.lit(FOLDS)))
+    bounds = good.groupBy(language).agg(
+        F.percentile_approx("perplexity", [low, high], 10_000).alias("bounds"),
+        F.count("perplexity").alias("texts"),
+        (F.min(fold) < F.max(fold)).alias("in_folds"),
+    )
+    room = 1 + slack + short / F.sqrt(F.greatest("length", F.lit(1))) + few / F.greatest("texts", F.lit(1))
+    lowest = F.when(F.col("in_folds"), F.col("bounds")[0] / room).otherwise(0.0)
+    within = F.col("perplexity").between(lowest, F.col("bounds")[1] * room)
     # A common language's texts meet copies of its bounds in many tasks.
     copies = bounds.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
     spread = scored.withColumn("language", language).withColumn("share", F.pmod("text_hash", F.lit(SHARES)).cast("int"))

@@ -165,6 +165,21 @@ def test_perplexity_tells_noise_from_text(spark):
     assert not any(found[900 + i].keep for i in range(5)) and not found[990].keep and found[990].perplexity is None
 
 
+@pytest.mark.parametrize("trusted", [1, 10])
+def test_unseen_text_of_a_rare_language_is_kept(spark, trusted):
+    # Made-up words, so that a few texts show only a part of the language.
+    draw = np.random.default_rng(6)
+    words = ["".join(draw.choice(list("abdeilmnorstuv"), draw.integers(2, 9))) for _ in range(3000)]
+    rows = [(i, " ".join(draw.choice(words, 80)), "rare") for i in range(100)]
+    rows += [(1000 + i, " ".join(draw.choice(WORDS, 40)), "en") for i in range(200)]
+    rows += [(2000 + i, "|x| #q9 $$ %% ZZKQ ~~ |" * 9, "rare") for i in range(5)]
+    good = spark.createDataFrame([(i,) for i in [*range(trusted), *range(1000, 1200)]], "doc_id int")
+    found = quality_lm.judge_quality(spark.createDataFrame(rows, "doc_id int, text string, lang string"), good)
+    kept = {r.doc_id for r in found.where("keep").collect()}
+    assert len(kept & set(range(trusted, 100))) >= 0.97 * (100 - trusted)
+    assert trusted == 1 or not kept & set(range(2000, 2005))  # one text can't tell noise from the rest of its language
+
+
 def test_gram_probabilities_sum_to_one(spark):
     text = "\x02\x02\x02abracadabra\x02\x02\x02abcab"
     grams = Counter(text[i - 3 : i + 1] for i in range(3, len(text)) if text[i] != "\x02")
