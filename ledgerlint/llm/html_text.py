@@ -3,6 +3,9 @@
 Paragraphs pass points for length and commas to their ancestors, and links
 discount them.  The container with the most points is kept, with the siblings
 that have a good share of points of their own.
+
+Forms and elements with names such as "sidebar" are asides only if most of the
+page's text is outside them, as some pages wrap all they have in one.
 """
 
 from __future__ import annotations
@@ -26,16 +29,26 @@ BLOCKS = frozenset(
 )
 #: Elements that never hold an article's text.
 ASIDE = frozenset(
-    "head nav header footer aside form menu dialog script style noscript template textarea iframe button select svg"
+    "head nav header footer aside menu dialog script style noscript template textarea iframe button select svg"
     " canvas audio video object applet xmp noembed noframes title search".split()
 )
-#: Names, or first or last parts of names, in ``class``, ``id`` and ``role`` that say the same.
+#: Names in ``class``, ``id`` and ``role`` that say the same, alone or with ``PLACE_NAMES``.
 ASIDE_NAMES = frozenset(
     "ad ads adslot advert adverts advertisement advertising sponsor sponsored promo banner popup modal overlay cookie cookies"
     " consent gdpr notice notices alert newsletter subscribe signup login sidebar sidebars aside complementary nav navbar"
     " navigation menu menus breadcrumb breadcrumbs pagination pager toolbar header masthead contentinfo footer comment"
     " comments disqus replies respond related recommended share sharing social widget widgets hidden dialog search".split()
 )
+#: Names of text that can be longer than the article it stands under.
+REPLY_NAMES = frozenset("comment comments disqus replies respond related recommended".split())
+#: Parts of names that say where an element is or how it looks, as in "main-menu", "share-buttons" or "related-posts".
+PLACE_NAMES = frozenset(
+    "site page main top bottom left right side primary secondary global mobile desktop sticky fixed list box bar block section"
+    " area container wrapper wrap inner outer item items link links button buttons icon icons form panel region zone slot unit"
+    " group row column posts articles stories thread".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())  # their ids are anchors
+LEAST_TEXT = 100  # characters outside of replies that can be an article
 STRONG = frozenset(["html", "body", "main", "article"])  # a class name never drops these, as in "has-sidebar"
 #: An opening tag ends an open element of these kinds, unless one of the second kinds was opened since.
 ENDS = {
@@ -49,24 +62,25 @@ PARAGRAPH_ENDS = (frozenset(["p"]), frozenset(["table", "td", "th", "caption", "
 PARAGRAPHS = frozenset("p pre td blockquote li dd div section article main body figcaption".split())
 
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*'|["'])*+)>""")
-NAMES = re.compile(r"""(?:^|[\s"'/])(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?(?=[\s/]|$)""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?|"[^"]*"|'[^']*'""")
 PARTS = re.compile(r"[-_]+|(?<=[a-z])(?=[A-Z])")
 
 
-def _is_aside(tag: str, attributes: str) -> bool:
-    if tag in ASIDE:
-        return True
+def _aside_names(tag: str, attributes: str) -> tuple[bool, frozenset]:
+    """Whether an element is never shown, and the names of asides that it has."""
+    names: set[str] = {"form"} if tag == "form" else set()
     if not attributes or tag in STRONG:
-        return False
-    for name, value in NAMES.findall(attributes):
+        return False, frozenset(names)
+    for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
-        for word in value.split() if name in ("class", "id", "role") else ():
-            parts = [p.lower() for p in PARTS.split(word) if p]
-            if parts and parts[0] not in ("no", "has", "with", "without") and not ASIDE_NAMES.isdisjoint((parts[0], parts[-1])):
-                return True
-    return False
+            return True, frozenset()
+        if name in ("class", "role") or name == "id" and tag not in HEADINGS:
+            for word in value.split():
+                parts = {p.lower() for p in PARTS.split(word) if p and not p.isdigit()}
+                if parts <= ASIDE_NAMES | PLACE_NAMES:
+                    names |= parts & ASIDE_NAMES
+    return False, frozenset(names)
 
 
 class Page:
@@ -80,8 +94,10 @@ class Page:
         self._count: dict[str, int] = {}  # open elements by tag
         self._aside = self._links = 0  # how many open elements are asides, and links
         self._marks = [(False, False)]
+        self._named: dict[int, frozenset] = {}  # names of asides by element
         self._read(source)
         self._close(0)
+        self._drop_named()
 
     def _close(self, depth: int) -> None:
         """Ends the open elements from ``depth`` on; the page itself stays open."""
@@ -113,7 +129,10 @@ class Page:
         if tag in VOID:
             self._text(" ")
             return
-        marks = (_is_aside(tag, attributes), tag == "a")
+        hidden, names = _aside_names(tag, attributes)
+        if names:
+            self._named[len(self.tags)] = names
+        marks = (hidden or tag in ASIDE, tag == "a")
         self._open.append(len(self.tags))
         self._marks.append(marks)
         self._count[tag] = self._count.get(tag, 0) + 1
@@ -157,6 +176,48 @@ class Page:
                 at = start = close.start() if close else size
         self._text(html.unescape(source[start:]))
 
+    def _plain(self) -> list[int]:
+        """Length of each element's text outside links."""
+        plain = [0] * len(self.tags)
+        for i, _, link, text in self.texts:
+            plain[i] += 0 if link else len(text.strip())
+        for i in range(len(plain) - 1, 0, -1):
+            plain[self.parents[i]] += plain[i]
+        return plain
+
+    def _without(self, elements: list[int]) -> list[tuple[int, int, bool, str]]:
+        """The texts outside the elements, which are in order."""
+        left, at, end = [], 0, -1
+        for row in self.texts:
+            while at < len(elements) and elements[at] <= row[0]:
+                end = max(end, self.last[elements[at]])
+                at += 1
+            if row[0] > end:
+                left.append(row)
+        return left
+
+    def _drop_named(self) -> None:
+        """Drops replies if there is an article without them, then the named elements without most of the text.
+
+        Beside an element that is marked as the article, all are dropped.
+        """
+        if not self._named:
+            return
+        marked = [i for i, size in enumerate(self._plain()) if size and self.tags[i] in ("article", "main")]
+        first_end = min((self.last[m] for m in marked), default=0)
+
+        def beside(i: int) -> bool:
+            return bool(marked) and (first_end < i or self.last[i] < marked[-1])
+
+        replies = [i for i, names in self._named.items() if names & REPLY_NAMES]
+        if replies:
+            rest = self._without(replies)
+            found = sum(len(text.strip()) for _, _, link, text in rest if not link)
+            if found >= LEAST_TEXT or 2 * found >= self._plain()[0] or all(map(beside, replies)):
+                self.texts = rest
+        plain = self._plain()
+        self.texts = self._without([i for i in self._named if 2 * plain[i] <= plain[0] or beside(i)])
+
     def _scores(self) -> tuple[list[float], list[int], list[int]]:
         """Points, length of text and length of linked text of each element, those within included."""
         n = len(self.tags)

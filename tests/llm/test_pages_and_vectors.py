@@ -25,6 +25,23 @@ def test_main_text(source, text):
     assert main_text(source) == text
 
 
+BODY = "<p>A plain sentence of the article, long enough to count.</p>"
+SAID = "A plain sentence of the article, long enough to count."
+
+
+@pytest.mark.parametrize("source, text", [
+    (f"<body><form id=page><div>{BODY}{BODY}</div></form>", f"{SAID}\n\n{SAID}"),
+    (f"<div>{BODY}{BODY}<section id='search-trees'><p>Trees</p></section><h2 id='comments-in-python'>Notes</h2>"
+     "<p class='share-price'>Up</p></div>", f"{SAID}\n\n{SAID}\n\nTrees\n\nNotes\n\nUp"),
+    (f"<div>{BODY}<p>See <a href='/hidden/gem'>this</a></p><p title='a hidden gem'>Found</p></div>", f"{SAID}\n\nSee this\n\nFound"),
+    (f"<div>{BODY}{BODY}</div><div class='comment-list'>{BODY * 9}</div>", f"{SAID}\n\n{SAID}"),
+    (f"<div class='ad'>{BODY * 3}</div><article><p>Short</article>", "Short"),
+    (f"<div>{BODY}<p hidden>no</p><form class='search-box'>Find</form></div>", SAID),
+])
+def test_names_and_forms_drop_asides_only(source, text):
+    assert main_text(source) == text
+
+
 def test_pages_keep_their_rows(spark):
     rows = [(1, "u", "<p>été</p>", 0), (1, "u", "<p>été</p>", 0), (None, None, None, 1)]
     found = extract_pages(spark.createDataFrame(rows, "page_id int, url string, html string, text int")).collect()
