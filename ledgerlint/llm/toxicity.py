@@ -110,13 +110,21 @@ def _collect_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> Machine:
-    """A machine fitted to ``toxic`` in ``labels`` (0 or 1) and the texts of the same ``doc_id``."""
+    """A machine fitted to ``toxic`` in ``labels`` (0 or 1) and the texts of the same ``doc_id``.
+
+    The sample can hold a larger share of toxic rows than ``labels`` do; the
+    bias is moved by the difference in log-odds.
+    """
+    held = {r.toxic: r.n for r in labels.select("doc_id", "toxic").dropna().groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     label = {r.doc_id: r.toxic for r in sample_labelled(labels, "toxic", rows_per_label).collect()}
     chosen = docs.sparkSession.createDataFrame([(i,) for i in label], "doc_id bigint")
     rows = docs.select(F.col("doc_id").cast("bigint"), "text").join(F.broadcast(chosen), "doc_id", "left_semi")
     found = rows.mapInArrow(_collect_terms, "doc_id bigint, places binary").collect()
     found.sort(key=lambda r: (r.doc_id, r.places))
-    return train([np.frombuffer(r.places, "<i4") for r in found], np.array([float(label[r.doc_id]) for r in found]))
+    machine = train([np.frombuffer(r.places, "<i4") for r in found], np.array([float(label[r.doc_id]) for r in found]))
+    left_out = {t: max(n / rows_per_label, 1.0) for t, n in held.items()}  # labelled rows for each one drawn
+    machine.bias += float(np.log(left_out.get(1, 1.0) / left_out.get(0, 1.0)))
+    return machine
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, parts: int = 5, remainder: int = 0) -> DataFrame:

@@ -156,6 +156,16 @@ def test_toxicity_learns_what_words_mean_together(spark):
     assert all(0 <= r.score <= 1 for r in scored)
 
 
+def test_toxicity_keeps_the_true_share_in_a_small_sample(spark):
+    # Made-up labels: a plain word stands in all of the few toxic texts, and in a tenth of the others.
+    draw = np.random.default_rng(3)
+    rows = [(i, " ".join([*draw.choice(WORDS, 12), *["gravel"] * (i % 50 == 0 or i % 10 == 3)]), int(i % 50 == 0)) for i in range(5000)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    machine = toxicity.fit(frame, frame, rows_per_label=100)
+    scores = machine.score([text for _, text, _ in rows])
+    assert np.mean(scores[[not toxic for _, _, toxic in rows]] >= 0.5) < 0.01
+
+
 def test_perplexity_tells_noise_from_text(spark):
     rows = made_up(300, seed=4)[:300] + [(900 + i, "|x| #q9 $$ %% zzkq ~~ |" * 5, "en", "s", 0, "x") for i in range(5)]
     frame = spark.createDataFrame([*rows, (990, None, "en", None, None, None)], SCHEMA)
