@@ -2,7 +2,7 @@
 
 Paragraphs pass points for length and commas to their ancestors, and links
 discount them.  The container with the most points is kept, with the siblings
-that have a good share of points of their own.
+that have a good share of points, or headings or paragraphs of their own.
 
 Forms and elements with names such as "sidebar" are asides only if most of the
 page's text is outside them, as some pages wrap all they have in one.
@@ -49,6 +49,8 @@ PLACE_NAMES = frozenset(
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())  # their ids are anchors
 LEAST_TEXT = 100  # characters outside of replies that can be an article
+HOLDERS = HEADINGS | {"p", "pre", "blockquote"}
+LEAST_PARAGRAPH = 25  # characters of an element's own text that make it a paragraph
 STRONG = frozenset(["html", "body", "main", "article"])  # a class name never drops these, as in "has-sidebar"
 #: An opening tag ends an open element of these kinds, unless one of the second kinds was opened since.
 ENDS = {
@@ -260,10 +262,17 @@ class Page:
             up = self.parents[up]
         if top != best or self.tags[top] in ("article", "main", "body", "html", "#page"):
             return [top]
+        holds = [False] * len(self.tags)  # a heading, or a paragraph that isn't all links
+        own = [0] * len(self.tags)
+        for i, _, link, text in self.texts:
+            own[i] += 0 if link else len(text.strip())
+        for i in range(len(holds) - 1, 0, -1):
+            holds[i] |= own[i] > 0 and (self.tags[i] in HOLDERS or own[i] >= LEAST_PARAGRAPH)
+            holds[self.parents[i]] |= holds[i]
         good = [
             i for i, parent in enumerate(self.parents)
             if parent == self.parents[top] and length[i] and linked[i] < length[i] / 3
-            and (i == top or points[i] >= points[top] / 5 or self.tags[i] in ("p", "pre", "blockquote", "h1", "h2", "h3", "ul", "ol", "table"))
+            and (i == top or holds[i] or points[i] >= points[top] / 5 or self.tags[i] in ("ul", "ol", "table"))
         ]
         return good
 

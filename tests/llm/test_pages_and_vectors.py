@@ -42,6 +42,13 @@ def test_names_and_forms_drop_asides_only(source, text):
     assert main_text(source) == text
 
 
+@pytest.mark.parametrize("box", ["div", "section"])
+def test_title_and_last_section_in_boxes_of_their_own(box):
+    source = (f"<body><{box}><h1>A title</h1></{box}><{box}>{BODY * 20}</{box}><{box}><h2>Last</h2><p>The end.</p></{box}>"
+              f"<{box}><a href=/1>More</a> <a href=/2>pages</a></{box}>")
+    assert main_text(source) == "\n\n".join(["A title", *[SAID] * 20, "Last", "The end."])
+
+
 def test_pages_keep_their_rows(spark):
     rows = [(1, "u", "<p>été</p>", 0), (1, "u", "<p>été</p>", 0), (None, None, None, 1)]
     found = extract_pages(spark.createDataFrame(rows, "page_id int, url string, html string, text int")).collect()
