@@ -62,21 +62,27 @@ def code_points(texts: list[str], gap: str) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32), starts
 
 
+def lower_letter(code: int) -> int:
+    """The lower case of a letter's code point, and 0 for any other."""
+    char = chr(code)
+    low = char.lower()
+    return (ord(low) if len(low) == 1 else code) if char.isalpha() else 0
+
+
 @functools.cache
 def letter_table() -> np.ndarray:
     """For each code point of the basic plane: its lower case if it is a letter, else 0."""
-    table = np.zeros(0x10000, np.uint32)
-    for i in range(0x10000):
-        if (c := chr(i)).isalpha():
-            low = c.lower()
-            table[i] = ord(low) if len(low) == 1 else i
-    return table
+    return np.fromiter(map(lower_letter, range(0x10000)), np.uint32, 0x10000)
 
 
 def lower_letters(codes: np.ndarray) -> np.ndarray:
-    """Letters in lower case, and 0 for all else; characters past the basic plane stay as they are."""
+    """Letters in lower case, and 0 for all else."""
     low = letter_table()[np.minimum(codes, 0xFFFF)]
-    return np.where(codes > 0xFFFF, codes, low) if len(codes) and codes.max() > 0xFFFF else low
+    if len(codes) and codes.max() > 0xFFFF:
+        past = codes > 0xFFFF  # the basic plane; a text has few different ones
+        found, place = np.unique(codes[past], return_inverse=True)
+        low[past] = np.array([lower_letter(int(c)) for c in found], np.uint32)[place]
+    return low
 
 
 LONG_RUN = 1024  # elements; runs beyond this are hashed one by one

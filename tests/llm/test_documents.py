@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from ledgerlint.llm import language_id, mixing, packing, quality_lm, simhash, toxicity
 from ledgerlint.llm.queries import tokenizer_path
+from ledgerlint.llm.texts import lower_letters
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, code string"
 WORDS = "the of stone river walked under bright morning slowly home with bread and salt".split()
@@ -140,6 +141,12 @@ def test_language_model_learns_and_marks_texts_without_letters(spark):
     assert language_id.identify(frame, none, ["doc_id"]).where("lang_pred <> 'und'").count() == 0
 
 
+def test_letters_past_the_basic_plane():
+    texts = ["\U0001f600 \U0001f680", "\U00010400", "a\U0001f600", ""]
+    assert language_id.gram_places(texts)[2].tolist() == [False, True, True, False]
+    assert lower_letters(np.array([0x10400, 0x1F600, 65], np.uint32)).tolist() == [0x10428, 0, 97]
+
+
 def test_toxicity_learns_what_words_mean_together(spark):
     # Made-up labels: two of these plain words in one text count as toxic, one alone does not.
     harsh = ["gravel", "pebble", "boulder", "shingle"]
