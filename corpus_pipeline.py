@@ -20,9 +20,10 @@ DOCUMENT = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a letter, for which no language can be told."""
+    """Drops documents without a letter, for which no language can be told, and names the language of those without one."""
     named = language_id.identify(docs, language_id.fit(docs), DOCUMENT)
-    return named.where(F.col("lang_pred") != language_id.UNKNOWN).select(DOCUMENT)
+    known = named.where(F.col("lang_pred") != language_id.UNKNOWN)
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(DOCUMENT)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

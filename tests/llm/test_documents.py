@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerlint.llm import language_id, mixing, packing, quality_lm, simhash, toxicity
 from ledgerlint.llm.queries import tokenizer_path
 from ledgerlint.llm.texts import lower_letters
@@ -147,6 +148,15 @@ def test_letters_past_the_basic_plane():
     assert lower_letters(np.array([0x10400, 0x1F600, 65], np.uint32)).tolist() == [0x10428, 0, 97]
 
 
+def test_documents_without_a_language_get_the_likeliest(spark):
+    german = "der Wald steht still und die Vögel singen über dem Fluss".split()
+    draw = np.random.default_rng(1)
+    rows = [(i, " ".join(draw.choice(german if i % 2 else WORDS, 12)), (None if i < 20 else "de" if i % 2 else "en"), "s", 0) for i in range(200)]
+    frame = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string, n_chars int")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, frame, "").collect()}
+    assert found == {i: "de" if i % 2 else "en" for i in range(200)}
+
+
 def test_toxicity_learns_what_words_mean_together(spark):
     # Made-up labels: two of these plain words in one text count as toxic, one alone does not.
     harsh = ["gravel", "pebble", "boulder", "shingle"]
