@@ -157,6 +157,13 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 ROW_BITS = 21  # a sheet has at most 2^20 rows
 
 
+def _decoded(files: DataFrame) -> DataFrame:
+    """The files' rows.  A workbook is decoded whole by one task, and the files are spread over tasks."""
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a given number isn't merged for small files
+    spread = files.select(F.col("file_name").alias("path"), "content").repartition(tasks, "path")
+    return spread.mapInPandas(_decode, WORKBOOK_ROWS)
+
+
 def decode_workbooks(files: DataFrame, order: Sequence[str] = ("saved_at", "file_name")) -> DataFrame:
     """Raw invoice lines of workbooks (``file_name``, ``saved_at``, ``content``), ready for cleaning.
 
@@ -166,9 +173,7 @@ def decode_workbooks(files: DataFrame, order: Sequence[str] = ("saved_at", "file
     names = files.select("file_name", "saved_at").distinct()
     in_order = Window.orderBy(*order)  # one narrow row for each file
     ranked = names.withColumn("file_rank", F.row_number().over(in_order).cast("bigint"))
-    # A workbook is decoded whole by one task.
-    rows = files.select(F.col("file_name").alias("path"), "content").mapInPandas(_decode, WORKBOOK_ROWS)
-    numbered = rows.drop("source_seq", "loaded_at").join(ranked.withColumnRenamed("file_name", "source_file"), "source_file")
+    numbered = _decoded(files).drop("source_seq", "loaded_at").join(ranked.withColumnRenamed("file_name", "source_file"), "source_file")
     return numbered.withColumn("source_seq", F.shiftleft("file_rank", ROW_BITS) + F.col("source_row")).withColumn(
         "loaded_at", F.col("saved_at")
     ).select(WORKBOOK_ROWS.fieldNames())

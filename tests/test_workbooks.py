@@ -5,7 +5,9 @@ from __future__ import annotations
 import io
 import zipfile
 
-from ledgerlint.sources.workbooks import read_sheet
+from pyspark.sql import functions as F
+
+from ledgerlint.sources.workbooks import decode_workbooks, read_sheet
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -41,3 +43,11 @@ def test_first_tab_and_dates():
         (1, ["InvoiceDate", None, "UnitPrice"]),
         (2, ["2023-03-15 12:00:00", None, 5.45]),
     ]
+
+
+def test_small_workbooks_are_decoded_by_many_tasks(spark):
+    files = spark.createDataFrame([(f"{i}.xlsx", bytearray(workbook())) for i in range(40)], "file_name string, content binary")
+    lines = decode_workbooks(files.coalesce(1).withColumn("saved_at", F.current_timestamp()))
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInPandas" in plan and "RepartitionByExpression" in plan.split("MapInPandas")[1]
+    assert lines.select("source_file").distinct().count() == 40
