@@ -1,11 +1,11 @@
 """Dense, stable row ids in the order of an integral ordering column.
 
 Spark has no global row order, and a window without a partition runs in one
-task.  Rows are instead put into buckets of consecutive ordering values of a
-fixed width; per-bucket counts give each bucket's starting offset, and a
-``row_number`` inside each bucket finishes the id.  Any monotone bucketing
-keeps the ids dense and ordered; equal widths keep buckets of similar size for
-an evenly spread ordering column such as a landing sequence number.
+task.  Rows are instead put into buckets between quantiles of the ordering
+column, so that buckets stay even however the column's values clump, as
+numbers with a day prefix do.  Per-bucket counts give each bucket's starting
+offset, and a ``row_number`` inside each bucket finishes the id.  Quantiles
+are estimates, but any bounds keep the ids dense and ordered.
 """
 
 from __future__ import annotations
@@ -15,12 +15,31 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Target rows per bucket: large enough that the offset table stays small,
-# small enough that one bucket's sort fits a task comfortably.
+# Target rows per bucket: small enough that one bucket's sort fits a task comfortably.
 ROWS_PER_BUCKET = 1 << 20
-# Offsets are broadcast only while the offset table has at most this many rows
-# (two longs each); beyond it they are joined with a shuffle.
-BROADCAST_BUCKET_LIMIT = 1 << 20
+# The bounds and offsets are held by every task, so their number is limited; larger inputs get larger buckets.
+MOST_BUCKETS = 1 << 13
+
+
+def quantile_bounds(source: DataFrame, order_column: str, buckets: int) -> list[int]:
+    """At most ``buckets`` - 1 ascending values that cut the column's rows into parts of about equal size."""
+    if buckets < 2:
+        return []
+    shares = [i / buckets for i in range(1, buckets)]
+    found = source.agg(F.percentile_approx(F.col(order_column).cast("bigint"), shares, 16 * buckets)).first()[0]
+    return sorted(set(found or []))
+
+
+def bounds_passed(key: Column, bounds: list[int]) -> Column:
+    """How many of the ascending ``bounds`` are at or below ``key``, by binary search; -1 for a null key."""
+    if not bounds:
+        return F.when(key.isNull(), -1).otherwise(0)
+    held = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
+    found = F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(held, at + step - 1) <= key, at + step).otherwise(at)
+    )
+    return F.when(key.isNull(), -1).otherwise(found)
 
 
 def assign_dense_ids(
@@ -33,43 +52,32 @@ def assign_dense_ids(
 ) -> DataFrame:
     """Add ``id_column`` numbering rows 1..N by ``order_column`` (then ``tie_breakers``).
 
-    Rows with a null ordering value come first.  Runs one small aggregate on
-    the driver side (min, max and count of the ordering column) to size the
-    buckets.  ``order_source``, when given, is a cheaper frame with the same
-    rows' ordering values (such as a one-column scan of the input); bucket
-    sizes are counted from it instead of from ``df``.
+    Rows with a null ordering value come first.  Runs two small aggregates on
+    the ordering column, for the number of rows and the bucket bounds.
+    ``order_source``, when given, is a cheaper frame with the same rows'
+    ordering values (such as a one-column scan of the input); rows are counted
+    from it instead of from ``df``.  Rows with one ordering value share a
+    bucket.
     """
     key = F.col(order_column)
     source = (order_source if order_source is not None else df).select(order_column)
-    stats = source.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
+    n = source.count()
     if n == 0:
         return df.withColumn(id_column, F.lit(None).cast("long"))
-    if lo is None:  # every ordering value is null
-        lo, hi = 0, 0
     # At least two buckets per task slot, so small inputs still spread out.
     parallel = 2 * df.sparkSession.sparkContext.defaultParallelism
-    buckets = max(1, min(n, max(math.ceil(n / rows_per_bucket), parallel)))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    bucket_count = (hi - lo) // width + 2  # including the null bucket
-    bucket: Column = F.when(key.isNull(), F.lit(-1).cast("long")).otherwise(
-        F.expr(f"(`{order_column}` - {int(lo)}L) div {int(width)}L")
-    )
-    with_bucket = df.withColumn("_bucket", bucket)
+    buckets = min(n, MOST_BUCKETS, max(math.ceil(n / rows_per_bucket), parallel))
+    bucket = bounds_passed(key, quantile_bounds(source, order_column, buckets))
 
     counts = source.withColumn("_bucket", bucket).groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select(
-        "_bucket", (F.sum("_rows").over(running) - F.col("_rows")).alias("_offset")
-    )
-    if bucket_count <= BROADCAST_BUCKET_LIMIT:
-        offsets = F.broadcast(offsets)
+    offsets = counts.select("_bucket", (F.sum("_rows").over(running) - F.col("_rows")).alias("_offset"))
 
     order = [key.asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in (tie_breakers or [])]
     within = Window.partitionBy("_bucket").orderBy(*order)
-    numbered = with_bucket.withColumn("_rank", F.row_number().over(within))
+    numbered = df.withColumn("_bucket", bucket).withColumn("_rank", F.row_number().over(within))
     return (
-        numbered.join(offsets, "_bucket")
+        numbered.join(F.broadcast(offsets), "_bucket")  # at most MOST_BUCKETS + 1 rows
         .withColumn(id_column, (F.col("_offset") + F.col("_rank")).cast("long"))
         .drop("_bucket", "_rank", "_offset")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ledgerlint.operators.row_ids import assign_dense_ids
+from ledgerlint.operators.row_ids import assign_dense_ids, bounds_passed, quantile_bounds
 
 
 def test_dense_ids_match_sorted_positions(spark):
@@ -26,3 +26,25 @@ def test_ids_do_not_depend_on_partitioning(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "seq long")
     assert assign_dense_ids(df, "seq").count() == 0
+
+
+def test_clumped_sequences_give_even_buckets(spark):
+    # Numbers that start with their day, busy days having more of them.
+    day = F.col("id") % 40
+    df = spark.range(40_000).where("id % 7 > id % 40 % 7").select(((20_230_100 + day) * 1_000_000_000 + F.col("id")).alias("seq"))
+    df = df.union(spark.range(3).select(F.lit(None).cast("long")))
+    bounds = quantile_bounds(df, "seq", 32)
+    sizes = [r["count"] for r in df.groupBy(bounds_passed(F.col("seq"), bounds)).count().collect()]
+    assert max(sizes) < 2 * df.count() / 32
+    out = assign_dense_ids(df, "seq", rows_per_bucket=1_000).collect()
+    ordered = sorted(out, key=lambda r: r.raw_row_id)
+    assert [r.raw_row_id for r in ordered] == list(range(1, len(out) + 1))
+    assert [r.seq for r in ordered[:3]] == [None] * 3
+    assert [r.seq for r in ordered[3:]] == sorted(r.seq for r in out if r.seq)
+
+
+def test_rows_between_bounds(spark):
+    bounds = [2, 5, 9]
+    df = spark.createDataFrame([(v,) for v in (None, *range(12))], "v long")
+    found = {r.v: r.b for r in df.select("v", bounds_passed(F.col("v"), bounds).alias("b")).collect()}
+    assert found == {None: -1} | {v: sum(b <= v for b in bounds) for v in range(12)}
