@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.llm import (
-    cosine_search, hamming_search, html_text, language_id, mixing, packing, quality_lm, simhash, toxicity, url_rules,
+    cosine_search, hamming_search, html_text, importance, language_id, mixing, packing, quality_lm, simhash, toxicity, url_rules,
+    vector_groups,
 )
 from ledgerlint.llm.training_rows import held_out
 
@@ -44,6 +45,17 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return cosine_search.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's near-duplicate group by cosine, and its number of links."""
+    return vector_groups.group_vectors(_table(spark, folder, "embeddings"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twentieth of the documents that is most like the benchmark texts, drawn with seeded noise."""
+    drawn = importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of one and a half times the corpus takes, by source weights 3, 1, 2."""
     mixed = mixing.mix_sources(_table(spark, folder, "documents"))

@@ -20,12 +20,15 @@ ROWS = 16_384  # rows and queries that one task compares
 QUERIES = 32_768
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding``, without vectors that are null, zero or hold null, NaN or infinity."""
+def is_usable() -> Column:
+    """Whether ``embedding`` is a vector with a direction: not null or zero, without null, NaN and infinity."""
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return vectors.select(F.col("vec_id").cast("bigint"), "embedding").where(
-        F.col("embedding").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0)
-    )
+    return F.coalesce(~bad & F.exists("embedding", lambda x: x != 0), F.lit(False))
+
+
+def usable(vectors: DataFrame) -> DataFrame:
+    """``vec_id`` and ``embedding`` of the vectors that ``is_usable`` accepts."""
+    return vectors.select(F.col("vec_id").cast("bigint"), "embedding").where(is_usable())
 
 
 def matrix(part: pa.Table) -> np.ndarray:
