@@ -51,9 +51,8 @@ def clean_workbook_invoices(spark: SparkSession, input_dir: str) -> DataFrame:
     def build() -> DataFrame:
         files = spark.read.parquet(tables.table_path(input_dir, "invoice_workbooks"))
         # Lines are written as decoded, so that no workbook is parsed twice.
-        lines = ws.save_run("workbook_lines", workbooks.decode_workbooks(files, order=["file_name"]))
-        traced = lines.withColumnsRenamed({"source_file": "file_name", "source_row": "sheet_row"})
-        return clean_transactions(traced, trace=["file_name", "sheet_row"])
+        lines = ws.save_run("workbook_lines", workbooks.decode_workbooks(files))
+        return clean_transactions(workbooks.in_file_order(lines, files), trace=["file_name", "sheet_row"])
 
     return ws.materialize("workbook_transactions", build, schemas.WORKBOOK_TRANSACTIONS)
 

@@ -1,190 +1,217 @@
 """Read a folder of spreadsheet workbooks (.xlsx) of raw invoice lines.
 
-Spark has no spreadsheet source, so files are listed with the ``binaryFile``
-source and decoded on executors with ``mapInPandas``: a workbook is a zip of
-XML parts, parsed with the standard library (shared and inline strings,
-numbers, empty cells).  A workbook cannot be split, so parallelism is one
-task per file; each output row keeps its file and its row number on the tab.
+Spark has no spreadsheet source, so workbooks are decoded on executors with
+the standard library.  A workbook is a zip of XML parts that cannot be split,
+so it is one task's work, but its rows are parsed one by one and leave the
+task in batches of bounded size; only the table of shared texts is held.  The
+column decides what a number cell means, whatever style it is shown in, and a
+cell that has no value of its column's type is null.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import io
+import math
 import re
 import zipfile
-from collections.abc import Iterator, Sequence
-from decimal import ROUND_HALF_UP, Decimal
+from collections.abc import Iterator
+from decimal import ROUND_HALF_UP, Context, Decimal
 from xml.etree import ElementTree
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ledgerlint import schemas
+MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+RELATION = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+DAY_ZERO = dt.datetime(1899, 12, 30)
+BATCH = 4_096  # rows that leave a task together
+ROW_BITS = 21  # a sheet has at most 2^20 rows
+
+LINES = (
+    "file_name string, sheet_row bigint, InvoiceNo string, StockCode string, Description string, Quantity bigint, "
+    "InvoiceDate string, UnitPrice string, CustomerID double, Country string"
+)
 
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
-_REF = re.compile(r"([A-Z]+)(\d+)")
 
+def _parsed(part: io.IOBase, tag: str) -> Iterator[ElementTree.Element]:
+    """Each element of this name as soon as it has been read; earlier ones are let go."""
+    parents: list[ElementTree.Element] = []
+    for event, element in ElementTree.iterparse(part, ("start", "end")):
+        if event == "start":
+            parents.append(element)
+            continue
+        parents.pop()
+        if element.tag == MAIN + tag:
+            yield element
+            parents[-1].clear()
 
-def _column_index(letters: str) -> int:
-    index = 0
-    for ch in letters:
-        index = index * 26 + (ord(ch) - 64)
-    return index - 1
 
+def _text(element: ElementTree.Element) -> str:
+    """Plain or rich text, without the reading aids of East Asian texts."""
+    return "".join(t.text or "" for t in (*element.findall(f"{MAIN}t"), *element.findall(f"{MAIN}r/{MAIN}t")))
 
-def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
-    try:
-        root = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
-    except KeyError:
+
+def _shared_texts(workbook: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in workbook.namelist():
         return []
-    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
+    with workbook.open("xl/sharedStrings.xml") as part:
+        return [_text(item) for item in _parsed(part, "si")]
 
 
-def _first_sheet(zf: zipfile.ZipFile) -> str:
+def _first_tab(workbook: zipfile.ZipFile) -> str:
     """The part that holds the first tab, which need not be the first sheet file."""
-    relation = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
-    tab = ElementTree.fromstring(zf.read("xl/workbook.xml")).find("m:sheets/m:sheet", _NS).get(relation)
-    targets = {r.get("Id"): r.get("Target") for r in ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))}
+    tab = ElementTree.fromstring(workbook.read("xl/workbook.xml")).find(f"{MAIN}sheets/{MAIN}sheet").get(RELATION)
+    targets = {r.get("Id"): r.get("Target") for r in ElementTree.fromstring(workbook.read("xl/_rels/workbook.xml.rels"))}
     return targets[tab].lstrip("/") if targets[tab].startswith("/") else f"xl/{targets[tab]}"
 
 
-def _date_styles(zf: zipfile.ZipFile) -> set[int]:
-    """The cell styles that show a number as a date or time."""
+def _place(reference: str | None, before: int) -> int:
+    """The column of a cell such as ``AB12``, from 0; one without a reference follows the one before."""
+    letters = re.match("[A-Z]*", reference or "")[0]
+    if not letters:
+        return before + 1
+    place = 0
+    for letter in letters:
+        place = place * 26 + ord(letter) - 64
+    return place - 1
+
+
+def _value(cell: ElementTree.Element, texts: list[str]) -> str | float | None:
+    """A cell's text, or its number as a float."""
+    kind, raw = cell.get("t", "n"), cell.findtext(f"{MAIN}v")
+    if kind == "inlineStr":
+        return _text(held) if (held := cell.find(f"{MAIN}is")) is not None else None
+    if raw is None or kind in ("str", "e"):
+        return raw
+    if kind == "b":
+        return "TRUE" if raw == "1" else "FALSE"
+    if kind == "d":
+        return raw.replace("T", " ")
     try:
-        root = ElementTree.fromstring(zf.read("xl/styles.xml"))
-    except KeyError:
-        return set()
-    dates = {*range(14, 23), *range(45, 48)}  # the built-in date and time formats
-    for fmt in root.findall("m:numFmts/m:numFmt", _NS):
-        shown = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", fmt.get("formatCode").lower())
-        if re.search("[ymdhs]", shown):
-            dates.add(int(fmt.get("numFmtId")))
-    return {i for i, xf in enumerate(root.findall("m:cellXfs/m:xf", _NS)) if int(xf.get("numFmtId", 0)) in dates}
-
-
-def _date_text(serial: float) -> str:
-    """Days since the end of 1899 as ``yyyy-MM-dd HH:mm:ss``."""
-    return str(dt.datetime(1899, 12, 30) + dt.timedelta(seconds=round(serial * 86_400)))
-
-
-def read_sheet(content: bytes) -> list[tuple[int, list[object]]]:
-    """Number and cell values of each row of the first tab (numbers as float, dates and text as str)."""
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        strings, dates = _shared_strings(zf), _date_styles(zf)
-        root = ElementTree.fromstring(zf.read(_first_sheet(zf)))
-    rows: list[tuple[int, list[object]]] = []
-    for row in root.iter(f"{{{_NS['m']}}}row"):
-        values: dict[int, object] = {}
-        for cell in row.findall("m:c", _NS):
-            col = _column_index(_REF.match(cell.get("r")).group(1))
-            kind = cell.get("t")
-            if kind == "inlineStr":
-                values[col] = "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
-                continue
-            raw = cell.find("m:v", _NS)
-            if raw is None or raw.text is None:
-                continue
-            if kind == "s":
-                values[col] = strings[int(raw.text)]
-            elif kind in ("str", "e"):
-                values[col] = raw.text
-            elif kind == "b":
-                values[col] = raw.text == "1"
-            else:
-                number = float(raw.text)
-                values[col] = _date_text(number) if int(cell.get("s", 0)) in dates else number
-        width = max(values) + 1 if values else 0
-        rows.append((int(row.get("r")), [values.get(i) for i in range(width)]))
-    return rows
-
-
-WORKBOOK_ROWS = T.StructType(
-    [T.StructField("source_file", T.StringType()), T.StructField("source_row", T.LongType())]
-    + list(schemas.RAW_INVOICE_LINES.fields)
-)
+        if kind == "s":
+            return texts[int(raw)]
+        number = float(raw)
+    except (ValueError, IndexError):
+        return None
+    return number if math.isfinite(number) else None
 
 
-def _typed(value: object, name: str, dtype: T.DataType) -> object:
-    if value is None:
-        return None
-    if isinstance(value, float) and name == "InvoiceDate":  # in whatever style it is shown
-        return _date_text(value)
-    if isinstance(value, float) and name == "UnitPrice":  # 5.45 is stored as 5.4500000000000002
-        return format(Decimal(repr(value)).quantize(Decimal("0.0001"), ROUND_HALF_UP), "f")
-    if isinstance(dtype, T.StringType):
-        if isinstance(value, float) and value.is_integer():
-            return str(int(value))
-        return str(value)
-    if isinstance(dtype, T.LongType):
-        try:
-            return int(float(value))
-        except (TypeError, ValueError):
-            return None
-    if isinstance(dtype, T.DoubleType):
-        try:
-            return float(value)
-        except (TypeError, ValueError):
-            return None
-    if isinstance(dtype, T.TimestampNTZType):
-        return pd.to_datetime(value, errors="coerce")
+def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str | float | None]]]:
+    """Number and cells, by column from 0, of each row of the first tab."""
+    with zipfile.ZipFile(io.BytesIO(content)) as workbook:
+        texts, number = _shared_texts(workbook), 0
+        with workbook.open(_first_tab(workbook)) as part:
+            for row in _parsed(part, "row"):
+                number, place, cells = int(row.get("r", number + 1)), -1, {}
+                for cell in row.iterfind(f"{MAIN}c"):
+                    place = _place(cell.get("r"), place)
+                    cells[place] = _value(cell, texts)
+                yield number, cells
+
+
+# -- what a cell means in its column ----------------------------------------------------------
+
+
+def as_text(value: str | float | None) -> str | None:
+    """Text as it is; a whole number without a decimal point."""
+    if isinstance(value, float):
+        return str(int(value)) if value.is_integer() else repr(value)
     return value
 
 
-def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    fields = schemas.RAW_INVOICE_LINES.fields
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            rows = read_sheet(content)
-            if not rows:
-                continue
-            header = [str(h).strip() if h is not None else "" for h in rows[0][1]]
-            position = {name: i for i, name in enumerate(header)}
-            out = {"source_file": [], "source_row": []}
-            for f in fields:
-                out[f.name] = []
-            for n, row in rows[1:]:
-                out["source_file"].append(path)
-                out["source_row"].append(n)
-                for f in fields:
-                    i = position.get(f.name)
-                    out[f.name].append(_typed(row[i] if i is not None and i < len(row) else None, f.name, f.dataType))
-            yield pd.DataFrame(out)
+def as_date_text(value: str | float | None) -> str | None:
+    """A number counts days since 1899-12-30; those beyond the year 9999 are no dates."""
+    if not isinstance(value, float):
+        return value
+    try:
+        return str(DAY_ZERO + dt.timedelta(seconds=round(value * 86_400)))
+    except OverflowError:
+        return None
 
 
-ROW_BITS = 21  # a sheet has at most 2^20 rows
+def as_price_text(value: str | float | None) -> str | None:
+    """A number as a plain decimal of up to four places: 5.45 is stored as 5.4500000000000002."""
+    if not isinstance(value, float):
+        return value
+    exact = Context(prec=400)
+    rounded = Decimal(repr(value)).quantize(Decimal("0.0001"), ROUND_HALF_UP, exact)
+    return format(exact.add(rounded.normalize(exact), 0), "f")
 
 
-def _decoded(files: DataFrame) -> DataFrame:
-    """The files' rows.  A workbook is decoded whole by one task, and the files are spread over tasks."""
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a given number isn't merged for small files
-    spread = files.select(F.col("file_name").alias("path"), "content").repartition(tasks, "path")
-    return spread.mapInPandas(_decode, WORKBOOK_ROWS)
+def as_number(value: str | float | None) -> float | None:
+    try:
+        number = float(value)
+    except (TypeError, ValueError):
+        return None
+    return number if math.isfinite(number) else None
+
+
+def as_count(value: str | float | None) -> int | None:
+    number = as_number(value)
+    return int(number) if number is not None and abs(number) < 2**63 else None
+
+
+COLUMNS = {
+    "InvoiceNo": as_text, "StockCode": as_text, "Description": as_text, "Quantity": as_count,
+    "InvoiceDate": as_date_text, "UnitPrice": as_price_text, "CustomerID": as_number, "Country": as_text,
+}
+TYPES = [pa.string(), pa.int64(), *map({"Quantity": pa.int64(), "CustomerID": pa.float64()}.get, COLUMNS, [pa.string()] * len(COLUMNS))]
+
 
+def _lines(file_name: str, content: bytes) -> Iterator[tuple]:
+    place = None
+    for number, cells in sheet_rows(content):
+        if place is None:  # the first row names the columns
+            named = {str(name).strip(): i for i, name in cells.items() if name is not None}
+            place = [named.get(name) for name in COLUMNS]
+            continue
+        yield file_name, number, *(mean(cells.get(i)) for mean, i in zip(COLUMNS.values(), place))
 
-def decode_workbooks(files: DataFrame, order: Sequence[str] = ("saved_at", "file_name")) -> DataFrame:
-    """Raw invoice lines of workbooks (``file_name``, ``saved_at``, ``content``), ready for cleaning.
 
-    ``source_seq`` follows the files by ``order``, and their rows;
-    ``loaded_at`` is the time the file was saved.
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["file_name", "sheet_row", *COLUMNS]
+
+    def together(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), TYPES)], names)
+
+    for batch in batches:
+        for file_name, content in zip(batch.column("file_name"), batch.column("content")):
+            rows = []
+            for line in _lines(file_name.as_py(), content.as_py()):
+                rows.append(line)
+                if len(rows) == BATCH:
+                    yield together(rows)
+                    rows = []
+            if rows:
+                yield together(rows)
+
+
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """Every line of the workbooks (``file_name``, ``content``), in the columns of ``LINES``.
+
+    Columns are found by the names in the first row, in any order.  A file
+    without content has no lines; one that is no workbook ends the job.
     """
-    names = files.select("file_name", "saved_at").distinct()
-    in_order = Window.orderBy(*order)  # one narrow row for each file
-    ranked = names.withColumn("file_rank", F.row_number().over(in_order).cast("bigint"))
-    numbered = _decoded(files).drop("source_seq", "loaded_at").join(ranked.withColumnRenamed("file_name", "source_file"), "source_file")
-    return numbered.withColumn("source_seq", F.shiftleft("file_rank", ROW_BITS) + F.col("source_row")).withColumn(
-        "loaded_at", F.col("saved_at")
-    ).select(WORKBOOK_ROWS.fieldNames())
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a given number isn't merged for small files
+    spread = files.select("file_name", "content").where("content IS NOT NULL").repartition(tasks, "file_name")
+    return spread.mapInArrow(_decode, LINES)
+
+
+def in_file_order(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Adds ``source_seq``, which follows files by name and their rows, and ``loaded_at``, the time a file was saved."""
+    ranked = files.select("file_name", F.col("saved_at").alias("loaded_at")).withColumn(
+        "file_rank", F.row_number().over(Window.orderBy("file_name")).cast("bigint")  # one narrow row for each file
+    )
+    place = F.shiftleft("file_rank", ROW_BITS) + F.col("sheet_row")
+    return lines.join(ranked, "file_name").withColumn("source_seq", place).drop("file_rank")
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Raw invoice lines from every ``.xlsx`` file under ``folder``."""
-    files = (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(folder)
-    )
-    return decode_workbooks(files.select(F.col("path").alias("file_name"), F.col("modificationTime").alias("saved_at"), "content"))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(folder)
+    return decode_workbooks(files.select(F.col("path").alias("file_name"), "content"))
 
 
 def ingest_workbooks(spark: SparkSession, input_dir: str) -> DataFrame:
