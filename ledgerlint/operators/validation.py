@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,18 +33,31 @@ REQUIRED_DATASETS = [
 ]
 
 
-def dataset_checks(available: dict[str, bool]) -> list[tuple]:
-    """Rows for the required-dataset checks (all critical)."""
+MISSING = "missing"
+
+
+def dataset_checks(faults: dict[str, str | None]) -> list[tuple]:
+    """Rows for the required-dataset checks (all critical), from each dataset's fault, if any."""
     rows = []
     for name in REQUIRED_DATASETS:
-        ok = available.get(name, False)
-        rows.append(
-            (f"Required dataset exists: {name}", PASS if ok else FAIL, CRITICAL, "exists",
-             "exists" if ok else "missing", "Dataset must be readable before the other checks run.")
-        )
+        fault = faults.get(name, MISSING)
+        actual = "readable" if fault is None else fault if fault == MISSING else "unreadable"
+        note = "Dataset must be readable before the other checks run."
+        if actual == "unreadable":
+            note += f" {fault}"
+        rows.append((f"Required dataset exists: {name}", FAIL if fault else PASS, CRITICAL, "readable", actual, note))
     return rows
 
 
+def read_fault(df: DataFrame) -> str | None:
+    """Why the files of ``df`` can't be read whole; null if they can."""
+    try:
+        df.write.format("noop").mode("overwrite").save()  # decodes every column and keeps nothing
+    except (PySparkException, Py4JJavaError) as error:
+        return str(error).strip().splitlines()[0][:500] or type(error).__name__
+    return None
+
+
 def _off(cond: Column) -> Column:
     """Rows where ``cond`` is true; a null condition is not an offence."""
     return F.count_if(F.coalesce(cond, F.lit(False)))
@@ -200,18 +215,18 @@ def _reconcile_results(rows: DataFrame) -> DataFrame:
 
 def validation_results(
     spark: SparkSession,
-    available: dict[str, bool],
+    faults: dict[str, str | None],
     load: Callable[[str], DataFrame],
     scope: str = "full",
 ) -> DataFrame:
     """All checks as ``validation_name, status, severity, expected, actual, notes``.
 
-    ``available`` says which of the six datasets exist; if any is missing only
-    the dataset rows are returned.  ``load`` reads a dataset by name.  With
+    ``faults`` has what is wrong with each of the six datasets, null if it can
+    be read; if any has a fault only the dataset rows are returned.  ``load`` reads a dataset by name.  With
     ``scope="sample"`` the two whole-data reconciliations are skipped.
     """
-    head = spark.createDataFrame(dataset_checks(available), schemas.VALIDATION_RESULTS).coalesce(1)
-    if not all(available.get(n, False) for n in REQUIRED_DATASETS):
+    head = spark.createDataFrame(dataset_checks(faults), schemas.VALIDATION_RESULTS).coalesce(1)
+    if any(faults.get(n, MISSING) for n in REQUIRED_DATASETS):
         return head
     fact = load("transactions")
     parts = [

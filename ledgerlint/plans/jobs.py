@@ -476,11 +476,14 @@ def reconcile_executive_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
 def run_validation(ws: Workspace, scope: str = "full", sample_fraction: float = 0.1) -> DataFrame:
     """Check the datasets as they are written now, save results and summary as a new run, then gate on FAIL.
 
-    Nothing is built here, so a missing dataset fails its check.  With
-    ``scope="sample"`` the fact is replaced by a seeded random sample of
+    Nothing is built here, so a missing dataset fails its check, and so does
+    one with a file that can't be read.  With ``scope="sample"`` the fact is replaced by a seeded random sample of
     ``sample_fraction`` of its rows and the whole-data reconciliations are skipped.
     """
-    available = {name: ws.committed_path(name) is not None for name in VALIDATED}
+    faults = {
+        name: validation.read_fault(ws.read_existing(name, schema)) if ws.committed_path(name) else validation.MISSING
+        for name, schema in VALIDATED.items()
+    }
 
     def load(name: str) -> DataFrame:
         df = ws.read_existing(name, VALIDATED[name])
@@ -489,7 +492,7 @@ def run_validation(ws: Workspace, scope: str = "full", sample_fraction: float =
         return df
 
     name = "validation_results" if scope == "full" else "validation_results_sample"
-    saved = ws.save_run(name, validation.validation_results(ws.spark, available, load, scope=scope))
+    saved = ws.save_run(name, validation.validation_results(ws.spark, faults, load, scope=scope))
     ws.save_run(name.replace("results", "summary"), validation.validation_summary(saved).coalesce(1))
     validation.gate(saved)
     return saved

@@ -8,9 +8,12 @@ part-way resumes where it stopped; validation and ticket evidence run anew.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlint.plans import jobs, layout
+from ledgerlint.operators import validation
+from ledgerlint.plans import jobs, layout, storage
 from ledgerlint.plans.workspace import Workspace
 from ledgerlint.sources import catalog, csv
 
@@ -77,21 +80,27 @@ def materialize_reports(spark: SparkSession, input_dir: str) -> DataFrame:
     return catalog.publish_tables(spark, report_tables(ws))
 
 
-def export_report_csv(spark: SparkSession, input_dir: str, base: str | None = None) -> DataFrame:
-    """Export report tables and cleaning outputs as headered CSV in a new export folder."""
+def export_folder(spark: SparkSession, input_dir: str) -> str:
+    """Where the exports of an input folder are, whatever lines land there."""
+    place = hashlib.sha256(input_dir.rstrip("/").encode()).hexdigest()[:20]
+    return f"{storage.checkpoint_root(spark)}/ledgerlint/exports/{place}"
+
+
+def export_report_csv(spark: SparkSession, input_dir: str, folder: str | None = None) -> DataFrame:
+    """Export report tables and cleaning outputs as headered CSV, in place of those of earlier runs."""
     ws = Workspace(spark, input_dir)
+    results = jobs.validation_suite(spark, input_dir)
     outputs = dict(report_tables(ws))
     outputs.update(
         {
             "cleaning_summary": ws.cleaning_summary(),
             "data_quality_issue_summary": jobs.data_quality_issue_summary(spark, input_dir),
             "monthly_kpi_summary": jobs.monthly_kpi_summary(spark, input_dir),
-            "validation_results": jobs.validation_suite(spark, input_dir),
-            "validation_summary": jobs.validation_summary(spark, input_dir),
+            "validation_results": results,
+            "validation_summary": validation.validation_summary(results),
         }
     )
-    folder = csv.new_export_folder(base or f"{ws.base}/exports")
-    return csv.export_tables(spark, outputs, folder)
+    return csv.export_tables(spark, outputs, folder or export_folder(spark, input_dir))
 
 
 def end_to_end_refresh(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Small file-system helpers over the cluster's Hadoop file system.
 
-They list and test paths so that written tables can be found again; they
-never delete anything.
+They list and test paths so that written tables can be found again, and put
+new versions in place; they never delete anything.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -30,15 +31,44 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
-    """A short digest of every file under ``paths`` (name, size, modification time)."""
+def put_in_place(spark: SparkSession, written: str, path: str) -> None:
+    """Give the finished folder ``written`` the name ``path``; what was there is kept beside it as ``_earlier-...``."""
+    fs, target = _fs(spark, path)
+    if fs.exists(target):
+        _rename(spark, path, f"{target.getParent()}/_earlier-{target.getName()}-{uuid.uuid4().hex}")
+    _rename(spark, written, path)
+
+
+def _rename(spark: SparkSession, path: str, name: str) -> None:
+    fs, p = _fs(spark, path)
+    if not fs.rename(p, _fs(spark, name)[1]):
+        raise OSError(f"{path} could not be renamed to {name}")
+
+
+#: Digests of this process, with what a single call says of the folder: it is listed again only when that changes.
+_listed: dict[tuple[str, str], tuple[tuple[int, ...], str]] = {}
+
+
+def fingerprint(spark: SparkSession, path: str, salt: str = "") -> str:
+    """A short digest of every file under ``path`` (name, size, modification time)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return _digest(spark, path, salt)
+    held = fs.getContentSummary(p)
+    state = (fs.getFileStatus(p).getModificationTime(), held.getLength(), held.getFileCount(), held.getDirectoryCount())
+    known = _listed.get((path, salt))
+    if known is None or known[0] != state:
+        known = _listed[path, salt] = (state, _digest(spark, path, salt))
+    return known[1]
+
+
+def _digest(spark: SparkSession, path: str, salt: str) -> str:
     digest = hashlib.sha256(salt.encode())
-    for path in paths:
-        fs, p = _fs(spark, path)
-        digest.update(fs.makeQualified(p).toString().encode())
-        if not fs.exists(p):
-            digest.update(b"<missing>")
-            continue
+    fs, p = _fs(spark, path)
+    digest.update(fs.makeQualified(p).toString().encode())
+    if not fs.exists(p):
+        digest.update(b"<missing>")
+    else:
         files = fs.listFiles(p, True)
         entries = []
         while files.hasNext():

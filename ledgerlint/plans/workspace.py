@@ -35,7 +35,7 @@ class Workspace:
         self.input_dir = input_dir
         self.root = (root or storage.checkpoint_root(spark)).rstrip("/")
         source = tables.table_path(input_dir, source_table)
-        digest = storage.fingerprint(spark, [source], salt=FORMAT_VERSION)
+        digest = storage.fingerprint(spark, source, salt=FORMAT_VERSION)
         self.base = f"{self.root}/ledgerlint/{digest}"
 
     # -- generic -----------------------------------------------------------------

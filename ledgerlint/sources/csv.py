@@ -1,18 +1,20 @@
 """Headered CSV exports that read back to the same rows.
 
 Quotes are escaped by doubling, fields may span lines, and leading or
-trailing spaces are kept, so free text survives the round trip.  Each export
-run writes a new folder; earlier exports stay as they were.
+trailing spaces are kept, so free text survives the round trip.  An export
+has a lasting path: its rows are written beside it and take its place once
+they are complete, so a reader never meets half an export.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerlint.plans import storage
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -28,16 +30,17 @@ CSV_OPTIONS = {
 WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 
 
-def new_export_folder(base: str) -> str:
-    """A fresh folder for one export run under ``base``."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{base.rstrip('/')}/export-{stamp}-{uuid.uuid4().hex[:8]}"
-
-
 def write_csv_table(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write ``df`` as headered CSV; ``single_file`` is for small report tables only."""
+    """Write ``df`` as headered CSV at ``path``, in place of an earlier export there.
+
+    ``single_file`` is for small report tables only.  The earlier export is
+    renamed, not removed, and Spark's readers of the folder above skip it.
+    """
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    written = f"{folder}/_new-{name}-{uuid.uuid4().hex}"
     out = df.coalesce(1) if single_file else df
-    out.write.options(**WRITE_OPTIONS).csv(path)
+    out.write.options(**WRITE_OPTIONS).csv(written)
+    storage.put_in_place(df.sparkSession, written, path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlint import schemas
 from ledgerlint.operators import validation
 from ledgerlint.plans import jobs
 from ledgerlint.plans.workspace import Workspace
@@ -130,3 +131,17 @@ def test_a_new_run_sees_what_changed(spark, sf0001, scratch_dir):
     with pytest.raises(validation.ValidationFailed, match="Product"):
         jobs.run_validation(ws)
 
+
+
+def test_a_damaged_file_fails_its_dataset_and_stops_the_suite(spark, sf0001, scratch_dir):
+    ws = Workspace(spark, sf0001, scratch_dir)
+    jobs.build_outputs(ws)
+    damaged = ws.committed_path("products")
+    with open(f"{damaged.removeprefix('file:')}/part-damaged.parquet", "wb") as file:
+        file.write(b"PAR1 no table")
+    with pytest.raises(validation.ValidationFailed, match="products"):
+        jobs.run_validation(ws)
+    saved = ws.read_existing("validation_results", schemas.VALIDATION_RESULTS).collect()
+    assert {r.validation_name.split(": ")[1]: r.status for r in saved} == {
+        name: "FAIL" if name == "products" else "PASS" for name in validation.REQUIRED_DATASETS
+    }
