@@ -1,18 +1,16 @@
 """Maintain the product and customer dimensions from daily batches of landed lines.
 
-A dimension is kept as mergeable partial aggregates: per key, line counts,
-money sums, price sums and counts, minima and maxima, plus per-value counts
-for the most-common description or country.  Merging a batch adds its
-partials to the state with one grouped aggregate, so a batch never rescans
-earlier lines, and the dimension is a projection of the state.
-
-Batches are the calendar days of ``loaded_at``.  Lines have landing numbers
-that only grow, so the lines of pending batches are those after the highest
-number applied: only they are read, also when a day applied in part gets more
-of them.  Merging does not depend on order, so all pending batches are merged
-in one pass.  The state is committed as a new version together with a record
-of each applied batch.  Applying again changes nothing, and a stopped run
-starts over from the last version.
+A batch is a calendar day of ``loaded_at``.  For each batch the state keeps
+mergeable partial aggregates: per key, line counts, money sums, price sums and
+counts, minima and maxima, plus per-value counts for the most common
+description or country.  The dimension is a projection of the batches' merged
+partials.
+
+A digest of each batch's lines tells which batches are new, were corrected or
+are gone.  Only those are cleaned and aggregated again, and their partials take
+the place of the earlier ones, so a correction also takes lines back.  The
+state is committed as a new version together with the digests.  Applying again
+changes nothing, and a stopped run starts over from the last version.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint import schemas
@@ -32,10 +30,18 @@ from ledgerlint.plans.workspace import FORMAT_VERSION
 from ledgerlint.sources import tables
 
 
+DAY = "landing_day"
+
+
+def with_day(raw: DataFrame) -> DataFrame:
+    """Raw lines with the name of their batch."""
+    return raw.withColumn(DAY, F.coalesce(F.to_date("loaded_at").cast("string"), F.lit("unknown")))
+
+
 def clean_batch(raw: DataFrame) -> DataFrame:
     """Per-line cleaning a dimension needs (no row ids or duplicate flags)."""
-    return status_and_amounts(row_flags(normalize_values(standardize_columns(raw)).withColumn(
-        "is_duplicate_row", F.lit(False))))
+    values = normalize_values(standardize_columns(raw), keep=[DAY])
+    return status_and_amounts(row_flags(values).withColumn("is_duplicate_row", F.lit(False)))
 
 
 # -- partial aggregates ---------------------------------------------------------------------
@@ -44,7 +50,7 @@ def clean_batch(raw: DataFrame) -> DataFrame:
 def product_partials(lines: DataFrame) -> dict[str, DataFrame]:
     coded = lines.where(F.col("stock_code").isNotNull())
     return {
-        "keys": coded.groupBy("stock_code").agg(
+        "keys": coded.groupBy(DAY, "stock_code").agg(
             F.count(F.lit(1)).alias("lines"),
             F.count_if(F.col("transaction_status") == schemas.COMPLETED).alias("completed"),
             F.sum("unit_price").cast("decimal(38,4)").alias("price_sum"),
@@ -52,7 +58,7 @@ def product_partials(lines: DataFrame) -> dict[str, DataFrame]:
             F.min("unit_price").alias("price_min"),
             F.max("unit_price").alias("price_max"),
         ),
-        "values": coded.groupBy("stock_code", F.col("description").alias("value")).agg(F.count(F.lit(1)).alias("n")),
+        "values": coded.groupBy(DAY, "stock_code", F.col("description").alias("value")).agg(F.count(F.lit(1)).alias("n")),
     }
 
 
@@ -89,7 +95,7 @@ def products_from_state(state: dict[str, DataFrame]) -> DataFrame:
 def customer_partials(lines: DataFrame) -> dict[str, DataFrame]:
     known = lines.where(F.col("customer_id") != schemas.UNKNOWN_CUSTOMER)
     return {
-        "keys": known.groupBy("customer_id").agg(
+        "keys": known.groupBy(DAY, "customer_id").agg(
             F.min("invoice_date").alias("first_invoice_date"),
             F.max("invoice_date").alias("last_invoice_date"),
             F.count(F.lit(1)).alias("lines"),
@@ -97,7 +103,7 @@ def customer_partials(lines: DataFrame) -> dict[str, DataFrame]:
             F.coalesce(F.sum("cancelled_amount"), F.lit(0)).cast("decimal(38,4)").alias("cancelled_sum"),
         ),
         "values": known.where(F.col("country").isNotNull())
-        .groupBy("customer_id", F.col("country").alias("value"))
+        .groupBy(DAY, "customer_id", F.col("country").alias("value"))
         .agg(F.count(F.lit(1)).alias("n")),
     }
 
@@ -137,9 +143,9 @@ DIMENSIONS = {
 
 
 class DimensionUpserter:
-    """Versioned, mergeable state of one dimension.
+    """Versioned partial aggregates of one dimension, batch by batch.
 
-    It is kept by the input's path, so it stays when lines land there.
+    They are kept by the input's path, so they stay when lines land there.
     """
 
     PARTS = ("keys", "values", "batches")  # in the order they are written
@@ -147,57 +153,71 @@ class DimensionUpserter:
     def __init__(self, spark: SparkSession, input_dir: str, name: str, root: str | None = None):
         self.spark = spark
         self.partials, self.merge, self.project = DIMENSIONS[name]
-        place = hashlib.sha256(f"{FORMAT_VERSION}|{input_dir.rstrip('/')}".encode()).hexdigest()[:20]
+        place = hashlib.sha256(f"{FORMAT_VERSION}|by-day|{input_dir.rstrip('/')}".encode()).hexdigest()[:20]
         self.root = f"{root or storage.checkpoint_root(spark)}/ledgerlint/upserts/{place}/{name}"
 
     def _newest(self) -> str | None:
-        """The committed version that covers the most lines."""
         for version in reversed(storage.child_dirs(self.spark, self.root)):
             if storage.exists(self.spark, f"{self.root}/{version}/{self.PARTS[-1]}/_SUCCESS"):
-                return f"{self.root}/{version}"
+                return version
         return None
 
     def state(self) -> dict[str, DataFrame] | None:
-        """Partial aggregates, and ``batches``: each batch's day, landing numbers and lines."""
+        """Partial aggregates, and ``batches``: each batch's day, number of lines and digest."""
         newest = self._newest()
-        return newest and {part: self.spark.read.parquet(f"{newest}/{part}") for part in self.PARTS}
+        return newest and {part: self.spark.read.parquet(f"{self.root}/{newest}/{part}") for part in self.PARTS}
+
+    def pending(self, raw: DataFrame) -> list[str]:
+        """The days whose lines are not those applied last, gone ones included."""
+        return self._changed(batch_digests(raw).collect())  # one row a day
 
-    def pending(self, raw: DataFrame) -> DataFrame:
-        """The lines that landed after the last applied one."""
+    def _changed(self, batches: list[Row]) -> list[str]:
         state = self.state()
-        done = state and state["batches"].agg(F.max("last_seq")).first()[0]
-        return raw if done is None else raw.where(F.col("source_seq") > done)
+        known = {r[DAY]: r.digest for r in state["batches"].collect()} if state else {}
+        found = {r[DAY]: r.digest for r in batches}
+        return sorted(day for day in known.keys() | found.keys() if known.get(day) != found.get(day))
 
     def apply(self, raw: DataFrame) -> None:
-        """Merge the lines of all pending batches into a new version."""
-        lines = self.pending(raw)
-        last = lines.agg(F.max("source_seq")).first()[0]
-        if last is None:
+        """Put the partials of all pending batches into a new version."""
+        batches = batch_digests(raw).collect()
+        days = self._changed(batches)
+        if not days:
             return
-        lines = lines.where(F.col("source_seq") <= last)  # more may land meanwhile
-        previous = self.state()
-        batch = self.partials(clean_batch(lines))
-        combined = batch if previous is None else {part: previous[part].unionByName(df) for part, df in batch.items()}
-        batches = lines.groupBy(F.to_date("loaded_at").alias("landing_day")).agg(
-            F.min("source_seq").alias("first_seq"), F.max("source_seq").alias("last_seq"), F.count(F.lit(1)).alias("lines")
-        )
-        merged = self.merge(combined) | {"batches": previous["batches"].unionByName(batches) if previous else batches}
-        target = f"{self.root}/through-{last:020d}-{uuid.uuid4().hex}"
+        changed = self.spark.createDataFrame([(day,) for day in days], f"{DAY} string")
+        lines = with_day(raw).join(F.broadcast(changed), DAY, "left_semi")
+        new = self.partials(clean_batch(lines)) | {
+            "batches": self.spark.createDataFrame(batches, f"{DAY} string, lines bigint, digest string").coalesce(1)
+        }
+        newest = self._newest()
+        if newest:
+            before = self.state()
+            for part in ("keys", "values"):
+                new[part] = before[part].join(F.broadcast(changed), DAY, "left_anti").unionByName(new[part])
+        number = int(newest.split("-")[1]) + 1 if newest else 0
+        target = f"{self.root}/version-{number:08d}-{uuid.uuid4().hex}"
         for part in self.PARTS:
-            merged[part].write.parquet(f"{target}/{part}")
+            new[part].write.parquet(f"{target}/{part}")
 
-    def dimension(self) -> DataFrame:
-        state = self.state()
-        if state is None:
-            raise ValueError("no batches have been applied")
-        return self.project(state)
+    def dimension(self, raw: DataFrame) -> DataFrame:
+        """The dimension as of the last version; before the first, that of no lines of ``raw``."""
+        state = self.state() or self.partials(clean_batch(with_day(raw.where("false"))))
+        return self.project(self.merge({part: state[part].drop(DAY) for part in ("keys", "values")}))
+
+
+def batch_digests(raw: DataFrame) -> DataFrame:
+    """Each batch's day, number of lines and a digest of them, whatever their order."""
+    line = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in raw.columns])
+    return with_day(raw).groupBy(DAY).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(line.cast("decimal(38,0)")).cast("string").alias("digest")
+    )
 
 
 def upsert_dimension(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Apply every pending batch to dimension ``name`` and return the dimension."""
     upserter = DimensionUpserter(spark, input_dir, name)
-    upserter.apply(tables.read_invoice_lines(spark, input_dir))
-    return upserter.dimension()
+    raw = tables.read_invoice_lines(spark, input_dir)
+    upserter.apply(raw)
+    return upserter.dimension(raw)
 
 
 def upsert_product_dimension(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -137,16 +137,18 @@ class FactStreamStore:
 
     # -- reading -------------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
-        """Rows of the committed epochs of store ``name``."""
+        """Rows of the committed epochs of store ``name``; none before the first line lands."""
         commits = self.committed()
         if commits is None or not storage.exists(self.spark, self.path(name)):
-            raise ValueError(f"no committed epochs in {self.base}")
+            return self.spark.createDataFrame([], STORE_SCHEMAS[name])
         schema = T.StructType(STORE_SCHEMAS[name].fields + _EPOCH_FIELDS)
         data = self.spark.read.schema(schema).parquet(self.path(name))
         return data.join(commits, ["epoch", "attempt"], "left_semi").drop("epoch", "attempt")
 
     def repeated_keys(self) -> DataFrame:
         """Duplicate keys that more than one line has, with the number of those lines."""
+        if not storage.exists(self.spark, self.path("copies")):
+            return self.spark.createDataFrame([], COPIES)
         counts = self.spark.read.schema(COPIES).parquet(self.path("copies"))
         return counts.groupBy(*schemas.DUPLICATE_KEYS).agg(F.max("copies").alias("copies"))
 

@@ -27,24 +27,55 @@ def same(a, b) -> bool:
     return canon_rows(a.collect()) == canon_rows(b.select(a.columns).collect())
 
 
+BUILDERS = {"products": dimensions.product_dimension, "customers": dimensions.customer_dimension}
+
+
 def test_dimensions_take_in_what_lands(spark, parts, scratch_dir):
     raw, first, second = parts
     lines = tables.table_path(scratch_dir, "invoice_lines")
-    builders = {"products": dimensions.product_dimension, "customers": dimensions.customer_dimension}
-    for number, part in enumerate((first, second)):
+    for part in (first, second):
         part.write.mode("append").parquet(lines)
-        for name in builders:
+        days = {str(r[0]) for r in part.select(F.to_date("loaded_at")).distinct().collect()}
+        for name in BUILDERS:
             upserter = DimensionUpserter(spark, scratch_dir, name)
-            assert upserter.pending(tables.read_invoice_lines(spark, scratch_dir)).count() == part.count()
+            assert set(upserter.pending(tables.read_invoice_lines(spark, scratch_dir))) == days
             upsert_dimension(spark, scratch_dir, name)
-            assert upserter.pending(tables.read_invoice_lines(spark, scratch_dir)).isEmpty()
+            assert not upserter.pending(tables.read_invoice_lines(spark, scratch_dir))
     fact = clean_transactions(raw).persist()
-    for name, build in builders.items():
+    for name, build in BUILDERS.items():
         assert same(upsert_dimension(spark, scratch_dir, name), build(fact))
         batches = DimensionUpserter(spark, scratch_dir, name).state()["batches"]
         assert batches.agg(F.sum("lines")).first()[0] == raw.count()
 
 
+def test_dimensions_follow_a_corrected_export(spark, parts, scratch_dir):
+    """Lines that a new export lacks or states differently are taken back."""
+    raw, path = parts[0], tables.table_path(scratch_dir, "invoice_lines")
+    corrected = raw.where("source_seq % 3 <> 0").withColumn(
+        "UnitPrice", F.when(F.col("source_seq") % 5 == 0, F.lit("9.99")).otherwise(F.col("UnitPrice"))
+    )
+    for export in (raw, corrected, raw.limit(0)):
+        export.write.mode("overwrite").parquet(path)
+        fact = clean_transactions(export).persist()
+        for name, build in BUILDERS.items():
+            assert same(upsert_dimension(spark, scratch_dir, name), build(fact))
+        fact.unpersist()
+
+
+def test_nothing_has_landed(spark, parts, scratch_dir):
+    none = parts[0].limit(0)
+    none.write.parquet(tables.table_path(scratch_dir, "invoice_lines"))
+    none.write.parquet(f"{scratch_dir}/landing")
+    fact = clean_transactions(none)
+    for name, build in BUILDERS.items():
+        assert same(upsert_dimension(spark, scratch_dir, name), build(fact))
+    store = run_fact_stream(spark, f"{scratch_dir}/landing", f"{scratch_dir}/store", f"{scratch_dir}/progress")
+    assert same(store.fact(), fact)
+    assert same(views.monthly_kpis(store), kpis.monthly_kpi_summary(fact))
+    assert same(views.quality_kpis(store), kpis.data_quality_kpi_summary(fact, issue_log(fact)))
+    assert views.issue_type_counts(store).isEmpty()
+
+
 def test_stream_resumes_and_flags_earlier_copies(spark, parts, scratch_dir):
     raw, first, second = parts
     for part in (first, second, None):  # the last run finds nothing new
