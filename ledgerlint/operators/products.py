@@ -45,6 +45,28 @@ def product_price_outliers(fact: DataFrame, factor: float = 5) -> DataFrame:
     )
 
 
+BLOCK = 512  # products of an invoice that are paired in one go
+
+
+def paired_products(baskets: DataFrame, block: int = BLOCK) -> DataFrame:
+    """``stock_code_a`` < ``stock_code_b`` for each pair of products (``invoice_no``, ``stock_code``) on one invoice.
+
+    The products of a long invoice are dealt to blocks, and each two blocks
+    are a join key of their own, so its pairs spread over many tasks.
+    """
+    long = baskets.groupBy("invoice_no").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > block)
+    blocks = F.ceil(F.coalesce("size", F.lit(1)) / block)
+    dealt = baskets.join(long, "invoice_no", "left").select(
+        "invoice_no", "stock_code", F.pmod(F.xxhash64("stock_code"), blocks).alias("own"), (blocks - 1).alias("last")
+    )
+    one = dealt.select("invoice_no", F.col("stock_code").alias("one"), F.col("own").alias("low"), F.explode(F.sequence("own", "last")).alias("high"))
+    other = dealt.select(
+        "invoice_no", F.col("stock_code").alias("other"), F.explode(F.sequence(F.lit(0).cast("bigint"), "own")).alias("low"), F.col("own").alias("high")
+    )
+    met = one.join(other, ["invoice_no", "low", "high"]).where("low < high OR one < other")
+    return met.select(F.least("one", "other").alias("stock_code_a"), F.greatest("one", "other").alias("stock_code_b"))
+
+
 def products_bought_together(fact: DataFrame, min_invoices: int = 10) -> DataFrame:
     """Pairs of stock codes on at least ``min_invoices`` common invoices, with their lift.
 
@@ -60,9 +82,7 @@ def products_bought_together(fact: DataFrame, min_invoices: int = 10) -> DataFra
         return df.withColumnsRenamed({"stock_code": f"stock_code_{name}", "held": f"invoice_count_{name}"})
 
     pairs = (
-        side(common, "a").join(side(common, "b"), "invoice_no")
-        .where(F.col("stock_code_a") < F.col("stock_code_b"))
-        .groupBy("stock_code_a", "stock_code_b")
+        paired_products(common).groupBy("stock_code_a", "stock_code_b")
         .agg(F.count(F.lit(1)).alias("invoice_count"))
         .where(F.col("invoice_count") >= min_invoices)
     )
