@@ -123,33 +123,46 @@ def _discounts(n: list[int]) -> list[float]:
     return [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.0), k) if n[k - 1] and y else 0.5 for k in (1, 2, 3)]
 
 
+def _by_fold(values: list) -> Column:
+    """The fold's value, or list of values, of a few constants."""
+    return F.get(F.array(*[F.array(*map(F.lit, v)) if isinstance(v, list) else F.lit(v) for v in values]), F.col("fold"))
+
+
 def gram_probabilities(counts: DataFrame) -> DataFrame:
-    """``gram`` and ``log_p`` of every row of ``counts`` (``gram``, ``seen``), also of those never seen."""
-    tables = {ORDER: counts.where("seen > 0").select("gram", F.col("seen").alias("n"))}
+    """``fold``, ``gram`` and ``log_p`` of every row of ``counts`` (``fold``, ``gram``, ``seen``), also of those never seen.
+
+    Each fold has a model of its own.  Each order's results are written, so
+    that no plan holds them all.
+    """
+    tables, needed = {ORDER: counts.where("seen > 0").select("fold", "gram", F.col("seen").alias("n"))}, {ORDER: counts}
     for k in range(ORDER - 1, 0, -1):  # shorter ones count the different characters before them
-        tables[k] = tables[k + 1].groupBy(_tail(F.col("gram"), k).alias("gram")).agg(F.count("*").alias("n"))
-        tables[k] = checkpointed(tables[k]) if k == ORDER - 1 else tables[k]
-    rows = None
+        tail = _tail(F.col("gram"), k).alias("gram")
+        tables[k] = checkpointed(tables[k + 1].groupBy("fold", tail).agg(F.count("*").alias("n")))
+        needed[k] = checkpointed(needed[k + 1].select("fold", tail).distinct())
+    tagged = None
     for k, table in tables.items():
-        row = table.agg(F.lit(k).alias("k"), F.count("*").alias("all"), *[F.count_if(F.col("n") == c).alias(f"n{c}") for c in (1, 2, 3, 4)])
-        rows = row if rows is None else rows.union(row)
-    stats = {r.k: r for r in rows.collect()}  # one row for each order
+        row = table.select(F.lit(k).alias("k"), "fold", "n")
+        tagged = row if tagged is None else tagged.union(row)
+    sizes = tagged.groupBy("k", "fold").agg(F.count("*").alias("all"), *[F.count_if(F.col("n") == c).alias(f"n{c}") for c in (1, 2, 3, 4)])
+    stats = {(r.k, r.fold): r for r in sizes.collect()}  # one row for each order and fold
     lower = None
     for k in range(1, ORDER + 1):
-        d = _discounts([stats[k].n1, stats[k].n2, stats[k].n3, stats[k].n4])
-        off = F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
+        own = [stats.get((k, fold)) for fold in range(FOLDS)]
+        taken = _by_fold([_discounts([r.n1, r.n2, r.n3, r.n4] if r else [0] * 4) for r in own])
+        off = F.get(taken, F.least("n", F.lit(3)).cast("int") - 1)
         before = F.shiftrightunsigned("gram", 16)
-        held = tables[k].groupBy(before.alias("before")).agg(F.sum("n").alias("total"), F.sum(off).alias("spare"))
-        needed = counts.select(_tail(F.col("gram"), k).alias("gram") if k < ORDER else "gram").distinct()
-        joined = needed.join(tables[k], "gram", "left").withColumn("before", before).join(held, "before", "left")
+        held = tables[k].groupBy("fold", before.alias("before")).agg(F.sum("n").alias("total"), F.sum(off).alias("spare"))
+        joined = needed[k].select("fold", "gram").join(tables[k], ["fold", "gram"], "left").withColumn("before", before)
+        joined = joined.join(held, ["fold", "before"], "left")
         if k == 1:
-            joined = joined.withColumn("p", F.lit(1.0 / (stats[1]["all"] + 1)))
+            joined = joined.withColumn("p", _by_fold([1.0 / ((r["all"] if r else 0) + 1) for r in own]))
         else:
-            joined = joined.withColumn("tail", _tail(F.col("gram"), k - 1)).join(lower, "tail")
-        own = F.coalesce(F.col("n") - off, F.lit(0.0))
-        p = F.when(F.col("total") > 0, (own + F.col("spare") * F.col("p")) / F.col("total")).otherwise(F.col("p"))
-        lower = joined.select(F.col("gram").alias("tail"), p.alias("p"))
-    return lower.select(F.col("tail").alias("gram"), F.log("p").alias("log_p"))
+            joined = joined.withColumn("tail", _tail(F.col("gram"), k - 1)).join(lower, ["fold", "tail"])
+        found = F.coalesce(F.col("n") - off, F.lit(0.0))
+        p = F.when(F.col("total") > 0, (found + F.col("spare") * F.col("p")) / F.col("total")).otherwise(F.col("p"))
+        lower = joined.select("fold", F.col("gram").alias("tail"), p.alias("p"))
+        lower = checkpointed(lower) if k < ORDER else lower
+    return lower.select("fold", F.col("tail").alias("gram"), F.log("p").alias("log_p"))
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -172,16 +185,16 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     named = checkpointed(
         dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_count, "block int, gram bigint, seen bigint")
     )
+    # A fold's model needs the n-grams that its texts name, with their counts in the other folds' trusted texts.
     fold = F.col("block") % FOLDS
-    counts = checkpointed(named.groupBy("gram").agg(
-        *[F.sum(F.when(fold != f, F.col("seen")).otherwise(0)).alias(f"seen{f}") for f in range(FOLDS)],
-        *[F.bool_or(fold == f).alias(f"named{f}") for f in range(FOLDS)],
-    ))
-    sent = None
-    for f in range(FOLDS):
-        others = counts.where(f"named{f} OR seen{f} > 0").select("gram", F.col(f"seen{f}").alias("seen"))
-        part = named.where(fold == f).select("block", "gram").join(gram_probabilities(others), "gram").select("block", "gram", "log_p")
-        sent = part if sent is None else sent.union(part)
+    of_folds = F.array(*[
+        F.struct(
+            F.lit(f).alias("fold"), F.sum(F.when(fold != f, F.col("seen")).otherwise(0)).alias("seen"), F.bool_or(fold == f).alias("named")
+        ) for f in range(FOLDS)
+    ])
+    counts = named.groupBy("gram").agg(of_folds.alias("folds")).select("gram", F.inline("folds")).where("named OR seen > 0")
+    known_grams = gram_probabilities(checkpointed(counts.select("fold", "gram", "seen")))
+    sent = named.withColumn("fold", fold).join(known_grams, ["fold", "gram"]).select("block", "gram", "log_p")
     return dealt.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(
         _score, "doc_id bigint, text_hash bigint, lang string, length bigint, perplexity double"
     )
