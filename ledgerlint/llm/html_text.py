@@ -25,7 +25,7 @@ RAW = frozenset("script style textarea title xmp iframe noembed noframes".split(
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table tbody tfoot"
-    " thead tr ul caption".split()
+    " td th thead tr ul caption".split()
 )
 #: Elements that never hold an article's text.
 ASIDE = frozenset(
@@ -63,7 +63,10 @@ ENDS = {
 PARAGRAPH_ENDS = (frozenset(["p"]), frozenset(["table", "td", "th", "caption", "button", "object", "template"]))
 PARAGRAPHS = frozenset("p pre td blockquote li dd div section article main body figcaption".split())
 
-TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*'|["'])*+)>""")
+DEEPEST = 512  # open elements; one that would stand deeper ends the deepest one, as in browsers
+NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+TAG_STOP = re.compile("[>\"']")
+UNSEEN = re.compile(r"(?:^|[;\s])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 ATTRIBUTE = re.compile(r"""([^\s"'/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?|"[^"]*"|'[^']*'""")
 PARTS = re.compile(r"[-_]+|(?<=[a-z])(?=[A-Z])")
 
@@ -77,6 +80,8 @@ def _aside_names(tag: str, attributes: str) -> tuple[bool, frozenset]:
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true":
             return True, frozenset()
+        if name == "style" and UNSEEN.search(value):
+            return True, frozenset()
         if name in ("class", "role") or name == "id" and tag not in HEADINGS:
             for word in value.split():
                 parts = {p.lower() for p in PARTS.split(word) if p and not p.isdigit()}
@@ -94,8 +99,10 @@ class Page:
         self.block = 0
         self._open = [0]
         self._count: dict[str, int] = {}  # open elements by tag
-        self._aside = self._links = 0  # how many open elements are asides, and links
-        self._marks = [(False, False)]
+        # How many open elements are asides, links, an article's own header, and headings in one.
+        self._aside = self._links = self._header = self._title = 0
+        self._marks = [(False, False, False, False)]
+        self._quotes = True  # whether a > in quotes is part of a tag
         self._named: dict[int, frozenset] = {}  # names of asides by element
         self._read(source)
         self._close(0)
@@ -105,9 +112,11 @@ class Page:
         """Ends the open elements from ``depth`` on; the page itself stays open."""
         while len(self._open) > max(depth, 1):
             i = self._open.pop()
-            aside, link = self._marks.pop()
+            aside, link, header, title = self._marks.pop()
             self._aside -= aside
             self._links -= link
+            self._header -= header
+            self._title -= title
             self._count[self.tags[i]] -= 1
             self.last[i] = len(self.tags) - 1
         self.last[0] = len(self.tags) - 1
@@ -134,20 +143,47 @@ class Page:
         hidden, names = _aside_names(tag, attributes)
         if names:
             self._named[len(self.tags)] = names
-        marks = (hidden or tag in ASIDE, tag == "a")
+        if len(self._open) > DEEPEST:
+            self._close(DEEPEST)
+        header = tag == "header" and not hidden and self._aside == self._header and self._in_article()
+        title = tag in HEADINGS and not hidden and 0 < self._aside == self._header
+        marks = (hidden or tag in ASIDE, tag == "a", header, title)
         self._open.append(len(self.tags))
         self._marks.append(marks)
         self._count[tag] = self._count.get(tag, 0) + 1
         self._aside += marks[0]
         self._links += marks[1]
+        self._header += header
+        self._title += title
         self.parents.append(self._open[-2])
         self.tags.append(tag)
         self.last.append(0)
 
+    def _in_article(self) -> bool:
+        return bool(self._count.get("article") or self._count.get("main"))
+
     def _text(self, text: str) -> None:
-        if text and not self._aside:
+        if text and (not self._aside or self._title and self._aside == self._header):
             self.texts.append((self._open[-1], self.block, self._links > 0, text))
 
+    def _tag_end(self, source: str, at: int) -> int:
+        """The place of the > that ends a tag, -1 if there is none.
+
+        Where quotes would hide it up to the page's end, they no longer count
+        from there on, so a page is never searched to its end again and again.
+        """
+        start = at
+        while self._quotes:
+            stop = TAG_STOP.search(source, at)
+            if not stop:
+                self._quotes = False
+            elif stop[0] == ">":
+                return stop.start()
+            else:
+                closed = source.find(stop[0], stop.end())
+                at = stop.end() if closed < 0 else closed + 1
+        return source.find(">", start)
+
     def _read(self, source: str) -> None:
         at, start, size = 0, 0, len(source)
         while (at := source.find("<", at)) >= 0:
@@ -156,8 +192,10 @@ class Page:
                 end = source.find("-->", at + 4)
             elif source.startswith(("<!", "<?"), at):
                 end = source.find(">", at)
-            elif tag := TAG.match(source, at):
-                end = tag.end()
+            elif tag := NAME.match(source, at):
+                end = self._tag_end(source, tag.end())
+                if end < 0:
+                    break  # no tag ends any more
             else:  # a plain character
                 at += 1
                 continue
@@ -165,14 +203,14 @@ class Page:
             if tag is None:
                 at = start = size if end < 0 else end + (3 if source.startswith("-->", end) else 1)
                 continue
-            at = start = end
+            at = start = end + 1
             name = tag[2].lower()
             if tag[1]:
                 self.block += name in BLOCKS
                 if self._count.get(name):
                     self._close(next(d for d in range(len(self._open) - 1, 0, -1) if self.tags[self._open[d]] == name))
                 continue
-            self._start(name, tag[3])
+            self._start(name, source[tag.end() : end])
             if name in RAW:
                 close = re.compile(rf"</{name}(?=[\s/>])", re.I).search(source, at)
                 at = start = close.start() if close else size
@@ -225,13 +263,14 @@ class Page:
         n = len(self.tags)
         length, linked, points = [0] * n, [0] * n, [0.0] * n
         own: dict[int, list[int]] = {}
+        nearest: list[int] = []  # the paragraph that each element's text belongs to
+        for i, parent in enumerate(self.parents):
+            nearest.append(i if self.tags[i] in PARAGRAPHS or parent <= 0 else nearest[parent])
         for i, _, link, text in self.texts:
             size = len(text.strip())
             length[i] += size
             linked[i] += size * link
-            while self.tags[i] not in PARAGRAPHS and self.parents[i] > 0:
-                i = self.parents[i]
-            paragraph = own.setdefault(i, [0, 0])
+            paragraph = own.setdefault(nearest[i], [0, 0])
             paragraph[0] += size
             paragraph[1] += 0 if link else text.count(",")
         for i, (size, commas) in own.items():

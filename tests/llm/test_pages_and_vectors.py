@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +51,41 @@ def test_title_and_last_section_in_boxes_of_their_own(box):
     assert main_text(source) == "\n\n".join(["A title", *[SAID] * 20, "Last", "The end."])
 
 
+@pytest.mark.parametrize("source, text", [
+    (f"<table><tr><td>1<td>2</tr><tr><th>a</th><th>b</th></tr></table>{BODY}", f"1\n\n2\n\na\n\nb\n\n{SAID}"),
+    (f"<article><header><h1>A <i>title</i></h1><p>by someone</p></header>{BODY}</article>", f"A title\n\n{SAID}"),
+    (f"<header><h1>The site</h1></header><article>{BODY}</article>", SAID),
+    (f"<article><nav><header><h2>Menu</h2></header></nav>{BODY}<header><nav><h2>Menu</h2></nav></header></article>", SAID),
+    (f"<div>{BODY}<p style='color:red; display: none'>no</p><p style='display:block'>yes</p></div>", f"{SAID}\n\nyes"),
+    ("a <b and c", "a <b and c"), ("<p title='>'>x</p>", "x"), ("<p title='>x</p>", "x"), ("<p a=\"1' b='2\">x", "x"),
+])
+def test_tables_titles_and_broken_tags(source, text):
+    assert main_text(source) == text
+
+
+def test_pages_of_plain_boxes(spark):
+    """Without an article element, scores alone tell the article from what surrounds it."""
+    links = "<ul>" + "".join(f"<li><a href=/{i}>Link number {i}, with a comma</a></li>" for i in range(40)) + "</ul>"
+    story = "".join(f"<p>Paragraph {i} of the story, with commas, and enough words to count as text.</p>" for i in range(5))
+    source = f"<div><div>{links}</div><div><div><h2>Title</h2>{story}</div><div>{links}</div></div><div><a href=/>Home</a></div></div>"
+    assert main_text(source) == "\n\n".join(
+        ["Title", *[f"Paragraph {i} of the story, with commas, and enough words to count as text." for i in range(5)]]
+    )
+
+
+@pytest.mark.parametrize("part", ["a <b ", "<b '>' ", "<b \"'", "<a b='", "<b>x", "<li><b>", "<!x", "</b", "<p><button><b>", "&amp", "<div>", "<td><p>"])
+def test_time_grows_with_length_on_broken_pages(part):
+    def seconds(size: int) -> float:
+        source, least = part * (size // len(part)), 1e9
+        for _ in range(2):
+            began = time.perf_counter()
+            main_text(source)
+            least = min(least, time.perf_counter() - began)
+        return least
+
+    assert seconds(400_000) < 16 * seconds(50_000) + 0.5
+
+
 def test_pages_keep_their_rows(spark):
     rows = [(1, "u", "<p>été</p>", 0), (1, "u", "<p>été</p>", 0), (None, None, None, 1)]
     found = extract_pages(spark.createDataFrame(rows, "page_id int, url string, html string, text int")).collect()
