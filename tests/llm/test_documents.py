@@ -213,12 +213,16 @@ def test_gram_probabilities_sum_to_one(spark):
     key = lambda g: sum(ord(c) << 16 * (3 - i) for i, c in enumerate(g))
     letters = sorted(set("".join(g[-1] for g in grams)))
     needed = {g: grams.get(g, 0) for g in [*grams, *("abr" + c for c in letters), *("zzz" + c for c in letters)]}
-    counts = spark.createDataFrame([(key(g), n) for g, n in needed.items()], "gram bigint, seen bigint")
-    p = {r.gram: np.exp(r.log_p) for r in quality_lm.gram_probabilities(counts).collect()}
-    assert len(p) == len(needed)
-    for history in ("abr", "zzz"):  # the rest of one is for letters never seen
-        total = sum(p[key(history + c)] for c in letters)
-        assert 0.8 < total <= 1 + 1e-9
+    rows = [(fold, key(g), n * (fold + 1)) for fold in (0, 1) for g, n in needed.items()]  # the second fold saw each n-gram twice
+    counts = spark.createDataFrame(rows, "fold int, gram bigint, seen bigint")
+    p = {(r.fold, r.gram): np.exp(r.log_p) for r in quality_lm.gram_probabilities(counts).collect()}
+    assert len(p) == 2 * len(needed)
+    for fold in (0, 1):
+        for history in ("abr", "zzz"):  # the rest of one is for letters never seen
+            total = sum(p[fold, key(history + c)] for c in letters)
+            assert 0.8 < total <= 1 + 1e-9
+    alone = {r.gram: np.exp(r.log_p) for r in quality_lm.gram_probabilities(counts.where("fold = 0")).collect()}
+    assert alone == pytest.approx({gram: value for (fold, gram), value in p.items() if fold == 0})
 
 
 def test_operators_take_empty_tables(spark, docs):
