@@ -51,21 +51,22 @@ def half_up_ratio(
     numerator_scale: int = 0,
     denominator_scale: int = 0,
     factor: int = 1,
+    places: int = 2,
 ) -> Column:
-    """``factor * numerator / denominator`` rounded half up to two places.
+    """``factor * numerator / denominator`` rounded half up to ``places``.
 
     ``numerator_scale`` and ``denominator_scale`` are the decimal places the
     operands carry (0 for counts, 2 for rounded money, 4 for raw money).  The
-    result is null when the denominator is zero or null, typed ``decimal(38,2)``.
+    result is null when the denominator is zero or null, typed ``decimal(38,places)``.
     """
     n = _scaled(_c(numerator), numerator_scale)
     d = _scaled(_c(denominator), denominator_scale)
-    # 100 * value = factor * 100 * n * 10^ds / (d * 10^ns); add half and floor.
-    top = (F.abs(n) * F.lit(factor * 100 * 10**denominator_scale)).cast(WHOLE)
+    # 10^places * value = factor * 10^places * n * 10^ds / (d * 10^ns); add half and floor.
+    top = (F.abs(n) * F.lit(factor * 10**places * 10**denominator_scale)).cast(WHOLE)
     bottom = (F.abs(d) * F.lit(10**numerator_scale)).cast(WHOLE)
     quotient = _floor_divide((top * 2 + bottom).cast(WHOLE), (bottom * 2).cast(WHOLE))
     sign = (F.signum(n) * F.signum(d)).cast(WHOLE)
-    return F.when(d != 0, ((quotient * sign) / F.lit(100)).cast(MONEY2))
+    return F.when(d != 0, ((quotient * sign) / F.lit(10**places)).cast(f"decimal(38,{places})"))
 
 
 def zero_if_null(col: Column | str, dtype: str = MONEY2) -> Column:
@@ -74,14 +75,15 @@ def zero_if_null(col: Column | str, dtype: str = MONEY2) -> Column:
 
 
 def half_up_ratio_sql(
-    numerator: str, denominator: str, numerator_scale: int = 0, denominator_scale: int = 0, factor: int = 1
+    numerator: str, denominator: str, numerator_scale: int = 0, denominator_scale: int = 0, factor: int = 1,
+    places: int = 2,
 ) -> str:
     """DuckDB SQL text for :func:`half_up_ratio`, used by the reference queries in tests."""
     n = f"CAST(({numerator}) * {10**numerator_scale} AS HUGEINT)"
     d = f"CAST(({denominator}) * {10**denominator_scale} AS HUGEINT)"
-    top = f"(abs({n}) * {factor * 100 * 10**denominator_scale})"
+    top = f"(abs({n}) * {factor * 10**places * 10**denominator_scale})"
     bottom = f"(abs({d}) * {10**numerator_scale})"
     return (
         f"CASE WHEN {d} = 0 THEN NULL ELSE CAST(sign({n}) * sign({d}) * "
-        f"((2 * {top} + {bottom}) // (2 * {bottom})) AS DECIMAL(38,0)) / 100 END::DECIMAL(38,2)"
+        f"((2 * {top} + {bottom}) // (2 * {bottom})) AS DECIMAL(38,0)) / {10**places} END::DECIMAL(38,{places})"
     )

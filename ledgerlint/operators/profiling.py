@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,3 +68,37 @@ def value_counts(columns: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.orderBy("_order", F.col("value_count").desc(), "value").drop("_order")
+
+
+#: Texts of the raw export whose formats are profiled.
+TEXT_COLUMNS = ("InvoiceNo", "StockCode", "Description", "InvoiceDate", "UnitPrice", "Country")
+_OTHER_LETTERS = r"[\p{Ll}\p{Lt}\p{Lm}\p{Lo}]+"
+
+
+def profile_value_formats(df: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
+    """The formats that each text column is written in, with their rows, lengths and an example.
+
+    A format is the value with runs of upper-case letters, other letters and
+    digits shortened to ``A``, ``a`` and ``9``.  Values are counted first, so
+    each distinct one is looked at once.
+    """
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]
+    values = df.select(F.inline(F.array(*pairs))).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    shape = F.regexp_replace("value", _OTHER_LETTERS, "a")
+    shape = F.regexp_replace(F.regexp_replace(shape, r"\p{Lu}+", "A"), r"\p{Nd}+", "9")
+    return values.groupBy("column_name", shape.alias("value_format")).agg(
+        F.sum("n").alias("row_count"),
+        F.min(F.length("value")).alias("min_length"),
+        F.max(F.length("value")).alias("max_length"),
+        F.min("value").alias("example_value"),
+    )
+
+
+PROFILE_VALUE_FORMATS_SQL = r"""
+SELECT name, regexp_replace(regexp_replace(regexp_replace(value, '[\p{Ll}\p{Lt}\p{Lm}\p{Lo}]+', 'a', 'g'), '\p{Lu}+', 'A', 'g'),
+    '\p{Nd}+', '9', 'g') AS format, count(*), min(length(value)), max(length(value)), min(value)
+FROM invoice_lines UNPIVOT INCLUDE NULLS (
+  value FOR name IN (InvoiceNo, StockCode, Description, InvoiceDate, UnitPrice, Country)
+)
+GROUP BY ALL
+"""

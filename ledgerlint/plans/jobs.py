@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlint import schemas
 from ledgerlint.operators import (
     customers,
+    demand,
     dimensions,
     insights,
     issues,
@@ -22,7 +23,9 @@ from ledgerlint.operators import (
     profiling,
     reports,
     returns,
+    sales,
     support,
+    ticket_actions,
     trends,
     validation,
 )
@@ -316,6 +319,26 @@ def customer_cancellation_rates(spark: SparkSession, input_dir: str) -> DataFram
     return reports.customer_cancellation_rates(clean_invoice_lines(spark, input_dir))
 
 
+def explain_sales_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+    return sales.explain_sales_changes(clean_invoice_lines(spark, input_dir))
+
+
+def daily_sales_alerts(spark: SparkSession, input_dir: str, factor: float = 4) -> DataFrame:
+    return sales.daily_sales_alerts(clean_invoice_lines(spark, input_dir), factor)
+
+
+def recover_held_back_sales(spark: SparkSession, input_dir: str) -> DataFrame:
+    return sales.recover_held_back_sales(clean_invoice_lines(spark, input_dir))
+
+
+def forecast_product_demand(spark: SparkSession, input_dir: str) -> DataFrame:
+    return demand.forecast_product_demand(clean_invoice_lines(spark, input_dir))
+
+
+def recommend_products(spark: SparkSession, input_dir: str) -> DataFrame:
+    return demand.recommend_products(clean_invoice_lines(spark, input_dir))
+
+
 # -- profiling --------------------------------------------------------------------------------
 
 
@@ -325,6 +348,10 @@ def profile_raw_columns(spark: SparkSession, input_dir: str) -> DataFrame:
     return profiling.profile_columns(read_table(spark, input_dir, "invoice_lines"))
 
 
+def profile_value_formats(spark: SparkSession, input_dir: str) -> DataFrame:
+    return profiling.profile_value_formats(_ws(spark, input_dir).raw_lines())
+
+
 def table_shapes(spark: SparkSession, input_dir: str) -> DataFrame:
     ws = _ws(spark, input_dir)
     return profiling.table_shapes(
@@ -378,6 +405,11 @@ def ticket_recommendations(spark: SparkSession, input_dir: str) -> DataFrame:
     return support.ticket_recommendations(ws.support_tickets(), ws.ticket_actions())
 
 
+def suggest_ticket_actions(spark: SparkSession, input_dir: str) -> DataFrame:
+    ws = _ws(spark, input_dir)
+    return ticket_actions.suggest_ticket_actions(ws.support_tickets(), ws.ticket_actions())
+
+
 def refresh_ticket_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     ws = _ws(spark, input_dir)
     evidence = support.refresh_ticket_metrics(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from ledgerlint.operators.cleaning import TRANSACTIONS_SQL
 from ledgerlint.operators.customers import CUSTOMER_RETENTION_COHORTS_SQL, CUSTOMER_VALUE_SEGMENTS_SQL
+from ledgerlint.operators.demand import RECOMMEND_PRODUCTS_SQL
 from ledgerlint.operators.dimensions import CUSTOMER_DIMENSION_SQL, PRODUCT_DIMENSION_SQL
 from ledgerlint.operators.issues import CLEANING_SUMMARY_SQL, ISSUE_LOG_SQL
 from ledgerlint.operators.kpis import (
@@ -19,9 +20,12 @@ from ledgerlint.operators.kpis import (
     MONTHLY_KPI_SUMMARY_SQL,
 )
 from ledgerlint.operators.products import PRODUCT_PRICE_OUTLIERS_SQL, PRODUCTS_BOUGHT_TOGETHER_SQL
+from ledgerlint.operators.profiling import PROFILE_VALUE_FORMATS_SQL
 from ledgerlint.operators.reports import REPORT_SQL
 from ledgerlint.operators.returns import MATCH_RETURNS_TO_SALES_SQL, RETURNS_BY_PRODUCT_SQL
+from ledgerlint.operators.sales import DAILY_SALES_ALERTS_SQL, EXPLAIN_SALES_CHANGES_SQL, RECOVER_HELD_BACK_SALES_SQL
 from ledgerlint.operators.support import SUPPORT_SQL
+from ledgerlint.operators.ticket_actions import SUGGEST_TICKET_ACTIONS_SQL
 from ledgerlint.operators.trends import MONTH_CLOSE_RESTATEMENTS_SQL, MONTHLY_COUNTRY_QUALITY_TREND_SQL
 
 
@@ -52,6 +56,10 @@ def reference_queries() -> dict[str, str]:
         "customer_value_segments": CUSTOMER_VALUE_SEGMENTS_SQL,
         "product_price_outliers": PRODUCT_PRICE_OUTLIERS_SQL,
         "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+        "explain_sales_changes": EXPLAIN_SALES_CHANGES_SQL,
+        "daily_sales_alerts": DAILY_SALES_ALERTS_SQL,
+        "recover_held_back_sales": RECOVER_HELD_BACK_SALES_SQL,
+        "recommend_products": RECOMMEND_PRODUCTS_SQL,
         "returns_by_product": RETURNS_BY_PRODUCT_SQL,
         "match_returns_to_sales": MATCH_RETURNS_TO_SALES_SQL,
         "monthly_country_quality_trend": MONTHLY_COUNTRY_QUALITY_TREND_SQL,
@@ -60,5 +68,7 @@ def reference_queries() -> dict[str, str]:
     }
     out = {name: with_outputs(sql) for name, sql in over_outputs.items()}
     out["late_arrival_summary"] = REPORT_SQL["late_arrival_summary"]
+    out["profile_value_formats"] = PROFILE_VALUE_FORMATS_SQL
+    out["suggest_ticket_actions"] = SUGGEST_TICKET_ACTIONS_SQL
     out.update(SUPPORT_SQL)
     return out
