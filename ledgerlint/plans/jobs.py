@@ -33,6 +33,7 @@ from ledgerlint.operators.cleaning import clean_transactions, parse_invoice_time
 from ledgerlint.plans import layout
 from ledgerlint.plans.workspace import Workspace
 from ledgerlint.sources import tables, workbooks
+from ledgerlint.streaming import metric_alerts
 
 
 def _ws(spark: SparkSession, input_dir: str) -> Workspace:
@@ -423,6 +424,17 @@ def ticket_metric_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     return support.ticket_metric_drift(ws.support_tickets(), ws.metric_history())
 
 
+def stream_metric_alerts(spark: SparkSession, input_dir: str, threshold: float = 5) -> DataFrame:
+    """Figures of ``metric_history`` that jumped, read as a stream that resumes where it stopped."""
+    ws = Workspace(spark, input_dir, source_table="metric_history")
+    # A stream reads a table that is a single file only by a pattern; this one matches no other name.
+    landing = tables.table_path(input_dir, "{metric_history}")
+    captures = metric_alerts.run_capture_stream(
+        spark, landing, f"{ws.base}/captures/kept", f"{ws.base}/captures/progress"
+    )
+    return metric_alerts.metric_alerts(captures, threshold)
+
+
 def revenue_reconciliation(spark: SparkSession, input_dir: str, ticket_id: str = "RPT-001") -> DataFrame:
     ws = _ws(spark, input_dir)
     return support.revenue_reconciliation(ws.support_tickets(), ws.executive_kpis(), ticket_id)

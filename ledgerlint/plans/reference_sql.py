@@ -27,6 +27,7 @@ from ledgerlint.operators.sales import DAILY_SALES_ALERTS_SQL, EXPLAIN_SALES_CHA
 from ledgerlint.operators.support import SUPPORT_SQL
 from ledgerlint.operators.ticket_actions import SUGGEST_TICKET_ACTIONS_SQL
 from ledgerlint.operators.trends import MONTH_CLOSE_RESTATEMENTS_SQL, MONTHLY_COUNTRY_QUALITY_TREND_SQL
+from ledgerlint.streaming.metric_alerts import STREAM_METRIC_ALERTS_SQL
 
 
 def with_outputs(sql: str) -> str:
@@ -69,6 +70,7 @@ def reference_queries() -> dict[str, str]:
     out = {name: with_outputs(sql) for name, sql in over_outputs.items()}
     out["late_arrival_summary"] = REPORT_SQL["late_arrival_summary"]
     out["profile_value_formats"] = PROFILE_VALUE_FORMATS_SQL
+    out["stream_metric_alerts"] = STREAM_METRIC_ALERTS_SQL
     out["suggest_ticket_actions"] = SUGGEST_TICKET_ACTIONS_SQL
     out.update(SUPPORT_SQL)
     return out

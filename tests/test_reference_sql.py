@@ -27,7 +27,7 @@ def test_job_matches_reference_sql(spark, sf001, duck, name):
     "executive_kpi_summary", "build_issue_log", "duplicate_groups", "invoice_totals", "match_returns_to_sales",
     "product_price_outliers", "customer_value_segments", "month_close_restatements", "ticket_metric_drift",
     "explain_sales_changes", "daily_sales_alerts", "recover_held_back_sales", "profile_value_formats",
-    "suggest_ticket_actions", "recommend_products",
+    "suggest_ticket_actions", "recommend_products", "stream_metric_alerts",
 ])
 def test_odd_tables_match_reference_sql(spark, data_root, name):
     odd = f"{data_root}/odd"
