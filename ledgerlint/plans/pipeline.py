@@ -30,17 +30,21 @@ def _saved(ws: Workspace, name: str, build) -> DataFrame:
     return ws.materialize(name, lambda: probe, probe.schema)
 
 
-def core_tables(ws: Workspace) -> dict[str, DataFrame]:
+def line_tables(ws: Workspace) -> dict[str, DataFrame]:
+    """The core tables that derive from invoice lines."""
     return {
         "transactions": ws.transactions(),
         "products": ws.products(),
         "customers": ws.customers(),
         "data_quality_issues": ws.issue_log(),
         "cleaning_summary": ws.cleaning_summary(),
-        "support_tickets": ws.support_tickets(),
     }
 
 
+def core_tables(ws: Workspace) -> dict[str, DataFrame]:
+    return {**line_tables(ws), "support_tickets": ws.support_tickets()}
+
+
 def report_tables(ws: Workspace) -> dict[str, DataFrame]:
     spark, src = ws.spark, ws.input_dir
     builders = {
@@ -54,17 +58,9 @@ def report_tables(ws: Workspace) -> dict[str, DataFrame]:
     return {name: _saved(ws, f"report_{name}", build) for name, build in builders.items()}
 
 
-def publish_tables(spark: SparkSession, input_dir: str, mode: str = catalog.REPLACE) -> DataFrame:
-    """Publish the six core datasets as named tables; returns their row counts, counted now.
-
-    Replacing points the names at the files already written, so nothing is
-    copied and the fact keeps its month partitions.
-    """
-    ws = Workspace(spark, input_dir)
-    tables = core_tables(ws)
-    if mode != catalog.REPLACE:
-        return catalog.publish_tables(spark, tables, mode)
-    counts = []
+def publish(ws: Workspace, tables: dict[str, DataFrame]) -> DataFrame:
+    """Point table names at the files already written, so nothing is copied; returns their row counts, counted now."""
+    spark, counts = ws.spark, []
     for name, df in tables.items():
         if path := ws.committed_path(name):
             partition = layout.PARTITION_COLUMN if name == "transactions" else None
@@ -74,6 +70,16 @@ def publish_tables(spark: SparkSession, input_dir: str, mode: str = catalog.REPL
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def publish_tables(spark: SparkSession, input_dir: str, mode: str = catalog.REPLACE) -> DataFrame:
+    """Publish the six core datasets as named tables; returns their row counts.
+
+    A replaced fact keeps its month partitions.
+    """
+    ws = Workspace(spark, input_dir)
+    tables = core_tables(ws)
+    return publish(ws, tables) if mode == catalog.REPLACE else catalog.publish_tables(spark, tables, mode)
+
+
 def materialize_reports(spark: SparkSession, input_dir: str) -> DataFrame:
     """Save the six report tables that ticket investigations read, as named tables."""
     ws = Workspace(spark, input_dir)
