@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlint import schemas
 from ledgerlint.functions.numeric import MONEY, half_up_ratio, half_up_ratio_sql
+from ledgerlint.operators.dimensions import most_common
 
 
 def _completed(fact: DataFrame) -> DataFrame:
@@ -100,11 +101,7 @@ def daily_sales_alerts(fact: DataFrame, factor: float = 4) -> DataFrame:
 
 def _most_frequent(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """The most frequent non-null ``value`` of each ``key`` as ``name``; ties go to the smallest."""
-    return rows.where(F.col(value).isNotNull()).groupBy(key).agg(_smallest_mode(value).alias(name))
-
-
-def _smallest_mode(column: str) -> Column:
-    return F.mode(F.col(column), deterministic=True)
+    return rows.where(F.col(value).isNotNull()).groupBy(key).agg(most_common(value).alias(name))
 
 
 def recover_held_back_sales(fact: DataFrame) -> DataFrame:
