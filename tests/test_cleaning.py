@@ -6,10 +6,11 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlint import schemas
 from ledgerlint.operators import issues, kpis
-from ledgerlint.operators.cleaning import clean_transactions
+from ledgerlint.operators.cleaning import clean_transactions, flag_duplicates, standardize_columns, typed_values
 from ledgerlint.operators.dimensions import product_dimension
 
 LOADED = dt.datetime(2023, 1, 6, 8, 0)
@@ -68,6 +69,24 @@ def test_duplicates_flag_every_copy(fact):
     assert dup == {1, 2}
 
 
+def test_a_line_repeated_very_often_is_spread_over_tasks(spark):
+    # Made-up lines: one repeated 4,000 times, pairs, and lines that occur once.
+    rows = [(i, "1", "A", "Mug", 1, WHEN, "1.00", None, "France", LOADED) for i in range(4000)]
+    rows += [(i, str(i // 2), "B", None, 1, WHEN, "1.00", 2.0, "France", LOADED) for i in range(4000, 4100)]
+    rows += [(i, "1", "A", "Mug", i, WHEN, "1.00", 2.0, "France", LOADED) for i in range(4100, 4200)]
+    raw = spark.createDataFrame(rows, schemas.RAW_INVOICE_LINES)
+    values = typed_values(standardize_columns(raw), keep=["source_seq"]).withColumnRenamed("source_seq", "raw_row_id")
+    flagged = flag_duplicates(values, values, many=1000)
+    assert {r.raw_row_id for r in flagged.where("is_duplicate_row").collect()} == set(range(4100))
+    assert flagged.count() == 4200
+    ranges = flagged.where("stock_code = 'A'").groupBy(F.spark_partition_id()).count()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert ranges.agg(F.max("count")).first()[0] < 2000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_issue_records_and_kpis(fact):
     log = issues.issue_log(fact)
     assert log.count() == 12

@@ -10,7 +10,7 @@ import pytest
 
 from ledgerlint import schemas
 from ledgerlint.operators.cleaning import clean_transactions
-from ledgerlint.plans import storage
+from ledgerlint.plans import layout, storage
 from ledgerlint.sources import csv
 
 
@@ -72,3 +72,19 @@ def test_fact_plan_has_no_python_and_no_global_window(spark):
     # The only single-partition exchange feeds the small per-bucket offset table.
     assert plan.count("SinglePartition") <= 1
     assert fact.count() == 49
+
+
+def test_lines_are_shuffled_twice_until_the_fact_is_written(spark, scratch_dir, monkeypatch):
+    raw = spark.createDataFrame(
+        [(i, str(i % 9), "A", "Mug", 1, "2023-01-05 09:30:00", "1.00", 1.0, "France", dt.datetime(2023, 1, 6)) for i in
+         range(50)],
+        schemas.RAW_INVOICE_LINES,
+    )
+    sorted_by = []
+    sort = type(raw).sortWithinPartitions
+    monkeypatch.setattr(type(raw), "sortWithinPartitions", lambda *a: sorted_by.append(sort(*a)) or sorted_by[-1])
+    layout.write_fact(clean_transactions(raw), f"{scratch_dir}/fact")
+    plan = sorted_by[0]._jdf.queryExecution().executedPlan().toString()
+    # For ids and for duplicates; the other two hold the small per-bucket offsets.
+    assert plan.count("- Exchange ") == 4
+    assert layout.read_fact(spark, f"{scratch_dir}/fact").where("is_duplicate_row").count() == 50
