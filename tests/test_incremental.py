@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlint.operators import dimensions, kpis
+from ledgerlint import schemas
 from ledgerlint.operators.cleaning import clean_transactions
 from ledgerlint.operators.issues import issue_log
 from ledgerlint.plans.upserts import DimensionUpserter, upsert_dimension
@@ -88,3 +90,16 @@ def test_stream_resumes_and_flags_earlier_copies(spark, parts, scratch_dir):
     assert same(views.quality_kpis(store), kpis.data_quality_kpi_summary(fact, issue_log(fact)))
     by_type = issue_log(fact).groupBy("issue_type").agg(F.count(F.lit(1)).alias("issue_count"))
     assert same(views.issue_type_counts(store), by_type)
+
+
+def test_the_streamed_fact_reads_only_typed_values(spark, scratch_dir):
+    from ledgerlint.streaming.fact_stream import FactStreamStore, landed_lines
+
+    landed = dt.datetime(2023, 1, 6)
+    rows = [(i, "1", "A", "Mug", 1, "2023-01-05 09:30:00", "1.50", 1.0, "France", landed) for i in range(3)]
+    store = FactStreamStore(spark, f"{scratch_dir}/store")
+    store.write_epoch(landed_lines(spark.createDataFrame(rows, schemas.RAW_INVOICE_LINES)), 0)
+    fact = store.fact()
+    scans = [line for line in fact._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
+    assert scans and not any("line_revenue" in line for line in scans)
+    assert [str(r.line_revenue) for r in fact.collect()] == ["1.5000"] * 3
