@@ -14,17 +14,6 @@ from pyspark.sql import functions as F
 CHUNK = 2_000_000  # characters handled at once; a longer text is handled alone
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the session's shared checkpoint folder."""
-    spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not spark.sparkContext.getCheckpointDir():
-        if not folder:
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint()
-
-
 def rows_of(docs: DataFrame, chosen: DataFrame, how: str = "left_semi") -> DataFrame:
     """Joins whole rows of ``docs`` to ``chosen`` by ``doc_id``, null or not, and ``text_hash``."""
     picked = chosen.withColumnsRenamed({"doc_id": "chosen id", "text_hash": "chosen hash"})
