@@ -6,7 +6,10 @@ import time
 
 from pyspark.sql import functions as F
 
+from ledgerlint.operators.cleaning import clean_transactions
+from ledgerlint.operators.issues import ordered_issue_log
 from ledgerlint.plans.workspace import Workspace
+from ledgerlint.sources import tables
 
 
 def test_a_written_table_leaves_no_shuffle_files(spark, sf0001, scratch_dir):
@@ -21,3 +24,11 @@ def test_a_written_table_leaves_no_shuffle_files(spark, sf0001, scratch_dir):
     while (left := shuffled() - before) and time.time() < until:
         time.sleep(0.2)
     assert not left
+
+
+def test_issue_log_is_sorted_before_lines_become_records(spark, sf0001):
+    log = ordered_issue_log(clean_transactions(tables.read_invoice_lines(spark, sf0001)))
+    found = [(r.raw_row_id, r.issue_type) for r in log.collect()]
+    assert found and found == sorted(found)
+    plan = log._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Sort [raw_row_id")  # a parent is printed first
