@@ -7,6 +7,7 @@ import time
 from pyspark.sql import functions as F
 
 from ledgerlint.operators.cleaning import clean_transactions
+from ledgerlint.operators.dimensions import customer_dimension, product_dimension
 from ledgerlint.operators.issues import ordered_issue_log
 from ledgerlint.plans.workspace import Workspace
 from ledgerlint.sources import tables
@@ -32,3 +33,9 @@ def test_issue_log_is_sorted_before_lines_become_records(spark, sf0001):
     assert found and found == sorted(found)
     plan = log._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate") < plan.index("Sort [raw_row_id")  # a parent is printed first
+
+
+def test_dimensions_add_lines_up_without_sorting_them(spark, sf0001):
+    fact = clean_transactions(tables.read_invoice_lines(spark, sf0001))
+    for build in (customer_dimension, product_dimension):
+        assert "mode(" not in build(fact)._jdf.queryExecution().optimizedPlan().toString()
