@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlint import schemas
+from ledgerlint.operators.baskets import number_products, shared_baskets
 
 
 def _completed() -> Column:
@@ -71,23 +73,22 @@ def products_bought_together(fact: DataFrame, min_invoices: int = 10) -> DataFra
     """Pairs of stock codes on at least ``min_invoices`` common invoices, with their lift.
 
     A pair cannot share more invoices than either product has, so rarer
-    products are left out before pairs are formed.
+    products are left out before pairs are counted.
     """
     baskets = fact.where(_completed()).select("invoice_no", "stock_code").distinct()
     invoices = fact.where(_completed()).agg(F.count_distinct("invoice_no")).scalar()
-    counts = baskets.groupBy("stock_code").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") >= min_invoices)
-    common = baskets.join(counts.select("stock_code"), "stock_code", "left_semi")
+    common = number_products(baskets, min_invoices)
 
-    def side(df: DataFrame, name: str) -> DataFrame:
-        return df.withColumnsRenamed({"stock_code": f"stock_code_{name}", "held": f"invoice_count_{name}"})
+    def often(product: int, shared: np.ndarray, held: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(shared[product + 1 :] >= max(1, min_invoices)) + product + 1
 
-    pairs = (
-        paired_products(common).groupBy("stock_code_a", "stock_code_b")
-        .agg(F.count(F.lit(1)).alias("invoice_count"))
-        .where(F.col("invoice_count") >= min_invoices)
-    )
+    def side(number: str, name: str) -> DataFrame:
+        return common.withColumnsRenamed({"product": number, "stock_code": f"stock_code_{name}", "held": f"invoice_count_{name}"})
+
+    holdings = baskets.join(common, "stock_code").select(F.col("invoice_no").alias("basket"), "product")
+    pairs = shared_baskets(holdings, common, often).withColumnRenamed("shared", "invoice_count")
     both, a, b = (F.col(f"invoice_count{x}").cast("double") for x in ("", "_a", "_b"))
-    return pairs.join(side(counts, "a"), "stock_code_a").join(side(counts, "b"), "stock_code_b").select(
+    return pairs.join(side("product", "a"), "product").join(side("other", "b"), "other").select(
         "stock_code_a", "stock_code_b", "invoice_count", "invoice_count_a", "invoice_count_b",
         (both * invoices / (a * b)).alias("lift"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlint.operators.baskets import number_products, shared_baskets
 from ledgerlint.operators.demand import recommend_products
+from ledgerlint.operators.products import products_bought_together
 
 
 def test_each_pair_is_counted_in_small_parts_and_steps(spark):
@@ -50,3 +51,7 @@ def most_rows(df) -> int:
 
 def test_recommendations_do_not_form_pairs(spark):
     assert most_rows(recommend_products(sold(spark, 5, 300))) <= 300 * 20  # 5 customers have 224,250 pairs
+
+
+def test_products_bought_together_form_only_the_pairs_returned(spark):
+    assert most_rows(products_bought_together(sold(spark, 20, 80))) <= 80 * 79 // 2  # 20 invoices have 63,200 pairs
