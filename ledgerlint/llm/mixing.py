@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlint.llm.texts import checkpointed, rows_of
+from ledgerlint.llm.texts import rows_of
+from ledgerlint.plans.storage import checkpointed
 
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKETS = 256  # parts that a length's documents are numbered in, however many there are

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlint.llm.texts import checkpointed, chunks, with_columns
+from ledgerlint.llm.texts import chunks, with_columns
 from ledgerlint.llm.tokens import word_tokenizer
+from ledgerlint.plans.storage import checkpointed
 
 CAPACITY = 4096
 END_ID = 1  # closes each document

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlint.llm.texts import checkpointed, chunks, code_points, rows_of, with_columns
+from ledgerlint.llm.texts import chunks, code_points, rows_of, with_columns
+from ledgerlint.plans.storage import checkpointed
 
 ORDER = 4  # characters of 16 bits fill a 64-bit key
 BLOCK_BYTES = 32_000_000  # of text in a block

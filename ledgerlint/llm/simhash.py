@@ -18,7 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlint.llm.texts import checkpointed, chunks, rows_of, with_columns
+from ledgerlint.llm.texts import chunks, rows_of, with_columns
+from ledgerlint.plans.storage import checkpointed
 
 SHINGLE = 3
 RADIUS = 2

@@ -13,7 +13,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlint.llm.texts import checkpointed, partitions
+from ledgerlint.llm.texts import partitions
+from ledgerlint.plans.storage import checkpointed
 
 
 OPEN_RULE = "struct<length: int, host_length: int, rule: string, path: string, verdict: string>"
