@@ -48,3 +48,11 @@ def test_rows_between_bounds(spark):
     df = spark.createDataFrame([(v,) for v in (None, *range(12))], "v long")
     found = {r.v: r.b for r in df.select("v", bounds_passed(F.col("v"), bounds).alias("b")).collect()}
     assert found == {None: -1} | {v: sum(b <= v for b in bounds) for v in range(12)}
+
+
+def test_each_task_sorts_one_bucket(spark):
+    """However few shuffle partitions the session has, tasks don't grow with the input."""
+    df = spark.range(40_000).select((F.col("id") * 13 % 40_000).alias("seq"))
+    out = assign_dense_ids(df, "seq", rows_per_bucket=500)
+    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 2 * 500
