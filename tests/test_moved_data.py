@@ -39,3 +39,13 @@ def test_dimensions_add_lines_up_without_sorting_them(spark, sf0001):
     fact = clean_transactions(tables.read_invoice_lines(spark, sf0001))
     for build in (customer_dimension, product_dimension):
         assert "mode(" not in build(fact)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_issue_log_is_sorted_in_parts_of_bounded_size(spark, sf0001):
+    fact = clean_transactions(tables.read_invoice_lines(spark, sf0001)).persist()
+    log = ordered_issue_log(fact, lines_per_task=100)
+    parts = log.groupBy(F.spark_partition_id()).agg(F.count_distinct("raw_row_id").alias("lines")).collect()
+    assert len(parts) > 1 and max(r.lines for r in parts) < 2 * 100
+    found = [(r.raw_row_id, r.issue_type) for r in log.collect()]
+    assert found == sorted(found)
+    fact.unpersist()
