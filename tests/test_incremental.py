@@ -103,3 +103,14 @@ def test_the_streamed_fact_reads_only_typed_values(spark, scratch_dir):
     scans = [line for line in fact._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
     assert scans and not any("line_revenue" in line for line in scans)
     assert [str(r.line_revenue) for r in fact.collect()] == ["1.5000"] * 3
+
+
+def test_large_files_land_in_batches_of_bounded_size(spark, parts, scratch_dir):
+    raw = parts[0]
+    raw.repartition(3).write.parquet(f"{scratch_dir}/landing")
+    store = run_fact_stream(
+        spark, f"{scratch_dir}/landing", f"{scratch_dir}/store", f"{scratch_dir}/progress",
+        files_per_trigger=100, bytes_per_trigger=1_000,
+    )
+    assert store.committed().count() == 3  # each file is larger than that
+    assert same(store.fact(), clean_transactions(raw))
