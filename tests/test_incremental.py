@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,3 +116,14 @@ def test_large_files_land_in_batches_of_bounded_size(spark, parts, scratch_dir):
     )
     assert store.committed().count() == 3  # each file is larger than that
     assert same(store.fact(), clean_transactions(raw))
+
+
+def test_counts_of_copies_are_kept_in_parts_that_match_a_batch(spark, parts, scratch_dir):
+    parts[0].write.parquet(f"{scratch_dir}/landing")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    store = run_fact_stream(
+        spark, f"{scratch_dir}/landing", f"{scratch_dir}/store", f"{scratch_dir}/progress", bytes_per_trigger=64 << 20
+    )
+    kept = [name for name in os.listdir(f"{scratch_dir}/progress/copies/state/0") if name.isdigit()]
+    assert len(kept) == 16 > int(before) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert same(store.fact(), clean_transactions(parts[0]))
