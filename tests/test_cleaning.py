@@ -87,6 +87,17 @@ def test_a_line_repeated_very_often_is_spread_over_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_copies_are_found_in_tasks_of_bounded_size(spark):
+    """However few shuffle partitions the session has, tasks don't grow with the input."""
+    # Made-up lines: 10,000 products, each sold twice in one way.
+    rows = [(i, "1", str(i // 2), "Mug", 1, WHEN, "1.00", None, "France", LOADED) for i in range(20_000)]
+    values = typed_values(standardize_columns(spark.createDataFrame(rows, schemas.RAW_INVOICE_LINES)), keep=["source_seq"])
+    flagged = flag_duplicates(values.withColumnRenamed("source_seq", "raw_row_id"), values, lines_per_task=500)
+    tasks = flagged.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.every("is_duplicate_row").alias("all")).collect()
+    assert sum(r.n for r in tasks) == 20_000 and all(r.all for r in tasks)
+    assert max(r.n for r in tasks) < 3 * 500
+
+
 def test_issue_records_and_kpis(fact):
     log = issues.issue_log(fact)
     assert log.count() == 12
